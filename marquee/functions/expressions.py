@@ -29,6 +29,21 @@ def rnd(c: ColumnOrName, digits: int) -> Column:
     return F.round(col(c) * F.lit(scale), 0) / F.lit(scale)
 
 
+def rounded_mean(c: ColumnOrName, digits: int, scale: int = 6) -> Column:
+    """Mean rounded half away from zero, independent of summation order.
+
+    Values are summed as exact integers at ``scale`` decimals (inputs carry
+    at most that many), so the result does not depend on how rows are
+    partitioned; only the final division is done in floating point.  NULL
+    when there are no values.
+    """
+    c = col(c)
+    total = F.sum(F.round(c * F.lit(float(10 ** scale)), 0).cast("decimal(38,0)"))
+    mean_scaled = (total.cast("double") * F.lit(float(10 ** digits))
+                   / (F.count(c) * F.lit(float(10 ** scale))))
+    return F.round(mean_scaled, 0) / F.lit(float(10 ** digits))
+
+
 def nullif_zero(c: ColumnOrName) -> Column:
     c = col(c)
     return F.when(c != 0, c)

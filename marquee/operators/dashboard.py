@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.expressions import pct, ranked, ranked_per_group, rnd
+from marquee.functions.expressions import pct, ranked, ranked_per_group, rnd, rounded_mean
 
 
 def headline_metrics(titles: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def headline_metrics(titles: DataFrame) -> DataFrame:
 
 def roi_summary(fact: DataFrame) -> DataFrame:
     """Catalog-wide mean and exact median ROI and profitable share."""
-    return fact.agg(rnd(F.avg("roi_ratio"), 2).alias("avg_roi"),
+    return fact.agg(rounded_mean("roi_ratio", 2).alias("avg_roi"),
                     rnd(F.median("roi_ratio"), 2).alias("median_roi"),
                     pct(F.count_if(F.col("is_profitable")), F.count("roi_ratio"))
                     .alias("profitable_pct"))
@@ -46,8 +46,8 @@ def genre_leaderboard(films: DataFrame, limit: int = 8, min_films: int = 10) ->
     per_genre = (films.filter(F.col("primary_genre").isNotNull())
                  .groupBy("primary_genre")
                  .agg(F.count(F.lit(1)).alias("films"),
-                      rnd(F.avg("roi_ratio"), 2).alias("avg_roi"),
-                      rnd(F.avg("tmdb_rating"), 2).alias("avg_rating"))
+                      rounded_mean("roi_ratio", 2).alias("avg_roi"),
+                      rounded_mean("tmdb_rating", 2).alias("avg_rating"))
                  .filter(F.col("films") >= min_films))
     top = ranked(per_genre, [F.col("avg_roi").desc_nulls_last(),
                              F.col("primary_genre").asc()], limit)
@@ -89,7 +89,7 @@ def critical_summary(fact: DataFrame) -> DataFrame:
     scored = F.count("composite_score")
     winners = F.count_if(F.col("won_oscar"))
     return fact.agg(scored.alias("scored"),
-                    rnd(F.avg("composite_score"), 1).alias("avg_composite"),
+                    rounded_mean("composite_score", 1).alias("avg_composite"),
                     winners.alias("oscar_winners"),
                     F.count("rt_score").alias("with_rt"),
                     pct(winners, scored).alias("winners_pct"))
@@ -135,8 +135,8 @@ def hype_counts(hype: DataFrame) -> DataFrame:
     """Films per hype label with mean ROI and mean trailer views."""
     return hype.groupBy("outcome_label").agg(
         F.count(F.lit(1)).alias("films"),
-        rnd(F.avg("roi_ratio"), 1).alias("avg_roi"),
-        rnd(F.avg("trailer_views"), 0).alias("avg_views"))
+        rounded_mean("roi_ratio", 1).alias("avg_roi"),
+        rounded_mean("trailer_views", 0, scale=0).alias("avg_views"))
 
 
 def hype_examples(hype: DataFrame, labels: Sequence[str] = ("Overhyped", "Hidden gem"),

@@ -14,7 +14,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.expressions import date_key, latest_per_key, pct, rnd, title_key
+from marquee.functions.expressions import (
+    date_key,
+    latest_per_key,
+    pct,
+    rnd,
+    rounded_mean,
+    title_key,
+)
 
 TITLE_COLUMNS = [
     "title_key", "tmdb_id", "content_type", "title", "release_date", "release_year",
@@ -130,21 +137,21 @@ def mart_genre_trends(films_df: DataFrame) -> DataFrame:
     return (films_df.filter(F.col("primary_genre").isNotNull())
             .groupBy("primary_genre", "release_year")
             .agg(F.count(F.lit(1)).alias("film_count"),
-                 rnd(F.avg("budget_usd"), 0).alias("avg_budget_usd"),
-                 rnd(F.avg("revenue_usd"), 0).alias("avg_revenue_usd"),
-                 rnd(F.avg("roi_ratio"), 2).alias("avg_roi"),
-                 rnd(F.avg("tmdb_rating"), 2).alias("avg_tmdb_rating"),
-                 rnd(F.avg("popularity_score"), 1).alias("avg_popularity")))
+                 rounded_mean("budget_usd", 0, scale=0).alias("avg_budget_usd"),
+                 rounded_mean("revenue_usd", 0, scale=0).alias("avg_revenue_usd"),
+                 rounded_mean("roi_ratio", 2).alias("avg_roi"),
+                 rounded_mean("tmdb_rating", 2).alias("avg_tmdb_rating"),
+                 rounded_mean("popularity_score", 1).alias("avg_popularity")))
 
 
 def _roi_decade_aggs(median: Column) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("film_count"),
         F.count("roi_ratio").alias("films_with_roi"),
-        rnd(F.avg("roi_ratio"), 2).alias("avg_roi"),
+        rounded_mean("roi_ratio", 2).alias("avg_roi"),
         rnd(median, 2).alias("median_roi"),
-        rnd(F.avg("budget_usd"), 0).alias("avg_budget_usd"),
-        rnd(F.avg("revenue_usd"), 0).alias("avg_revenue_usd"),
+        rounded_mean("budget_usd", 0, scale=0).alias("avg_budget_usd"),
+        rounded_mean("revenue_usd", 0, scale=0).alias("avg_revenue_usd"),
         pct(F.count_if(F.col("is_profitable")), F.count("roi_ratio")).alias("profitable_pct"),
     ]
 
@@ -195,7 +202,7 @@ def _film_buzz_aggs(distinct_authors: Column) -> list[Column]:
         F.count(F.lit(1)).alias("buzz_events"),
         distinct_authors.alias("distinct_authors"),
         scored.alias("scored_events"),
-        rnd(F.avg("sentiment_compound"), 3).alias("avg_sentiment"),
+        rounded_mean("sentiment_compound", 3).alias("avg_sentiment"),
         pct(F.count_if(F.col("sentiment_label") == "positive"), scored).alias("pct_positive"),
         pct(F.count_if(F.col("sentiment_label") == "negative"), scored).alias("pct_negative"),
         F.max("event_ts").alias("last_event_ts"),

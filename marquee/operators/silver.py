@@ -119,15 +119,20 @@ def stg_trailer_engagement(raw_youtube_trailer_stats: DataFrame) -> DataFrame:
     )
 
 
+BUZZ_TIEBREAK = ("tmdb_id", "title", "text", "author", "event_time", "source", "page")
+
+
 def stg_buzz(raw_buzz_events: DataFrame, raw_buzz_sentiment: DataFrame) -> DataFrame:
     """Newest delivery per buzz event, film events only, with stored sentiment.
 
     The dedup and the sentiment join both partition on ``event_id``, so the
     join reuses the dedup's shuffle on the event side.
     """
+    # Deliveries tied on time and offset: prefer the more complete one.
     latest = latest_per_key(
         raw_buzz_events, ["event_id"],
-        [F.col("ingested_at").desc_nulls_last(), F.col("kafka_offset").desc_nulls_last()])
+        [F.col("ingested_at").desc_nulls_last(), F.col("kafka_offset").desc_nulls_last()]
+        + [F.col(c).desc_nulls_last() for c in BUZZ_TIEBREAK])
     events = latest.filter(F.col("tmdb_id").isNotNull())
     scores = raw_buzz_sentiment.select(
         "event_id", F.col("compound").alias("sentiment_compound"),

@@ -1,0 +1,35 @@
+"""Every query with reference SQL returns the same rows as that SQL.
+
+Runs on the sf0.01 tables and on the small table copy with NULLs, repeated
+rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import diff_rows
+from conftest import data_dir, duck_for
+from marquee.operators.reference_sql import MODEL_SQL, reference_sql
+from marquee.plans import catalog_queries, lifecycle_queries, buzz_queries
+
+ENTRY = {}
+for module in (catalog_queries, lifecycle_queries, buzz_queries):
+    for name in MODEL_SQL:
+        if hasattr(module, name) and name not in ENTRY:
+            ENTRY[name] = getattr(module, name)
+
+NAMES = sorted(n for n in MODEL_SQL if n in ENTRY)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    got = ENTRY[name](spark, folder)
+    expected_cur = duck_for(folder).execute(reference_sql(name))
+    expected_cols = [d[0] for d in expected_cur.description]
+    expected = expected_cur.fetchall()
+    assert got.columns == expected_cols
+    problems = diff_rows(got.collect(), expected)
+    assert not problems, "\n".join(problems)
