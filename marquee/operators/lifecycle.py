@@ -25,19 +25,19 @@ IMAGE_TYPE = ("struct<tmdb_id:bigint,title:string,status:string,popularity:doubl
               "updated_at:timestamp>")
 
 
-def _round_binary_batch(values: pd.Series, digits: pd.Series) -> pd.Series:
-    return pd.Series([None if pd.isna(v) else round(float(v), int(d))
-                      for v, d in zip(values, digits)], dtype="float64")
-
-
 def _round_binary(values: Column, digits: Column) -> Column:
     """Rounds the exact binary value of each double, ties to even.
 
     Spark's ``bround`` rounds the shortest decimal text of a double (2.675 is
     a tie there, while the stored double lies just below it), so this one
     rounding runs in Arrow batches with Python's correctly rounded ``round``.
+    The batch function is defined here so it is shipped by value to workers.
     """
-    return F.pandas_udf(_round_binary_batch, "double")(values, digits)
+    def batch(vals: pd.Series, ds: pd.Series) -> pd.Series:
+        return pd.Series([None if pd.isna(v) else round(float(v), int(d))
+                          for v, d in zip(vals, ds)], dtype="float64")
+
+    return F.pandas_udf(batch, "double")(values, digits)
 
 
 def _ts(value) -> Column:

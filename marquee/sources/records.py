@@ -158,11 +158,9 @@ def social_posts(records: DataFrame) -> DataFrame:
 
 def wiki_changes(records: DataFrame) -> DataFrame:
     """Parsed ``data:`` lines of English-encyclopedia edits and page creations."""
-    text = value_text(records)
-    body = F.substring(text, 7, 1 << 30)
-    lines = (records.select(text.alias("__v"))
+    lines = (records.select(value_text(records).alias("__v"))
              .filter(F.col("__v").startswith("data: "))
-             .select(body.alias("__j"))
+             .select(F.substring(F.col("__v"), 7, 1 << 30).alias("__j"))
              .filter(is_json_object(F.col("__j")))
              .select(F.from_json("__j", WIKI_CHANGE).alias("w")))
     return lines.filter((F.col("w.wiki") == "enwiki") & F.col("w.type").isin("edit", "new"))

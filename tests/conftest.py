@@ -14,7 +14,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from marquee.sources.schemas import TABLES  # noqa: E402
+
+def _tables():
+    from marquee.sources.schemas import TABLES
+
+    return TABLES
 
 
 def data_dir(scale: str) -> str:
@@ -59,7 +63,7 @@ def duck_for(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in _tables():
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
