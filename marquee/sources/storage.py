@@ -89,3 +89,26 @@ def replace_table(df: DataFrame, table_dir: str, schema: StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def version_path(table_dir: str, number: int) -> str:
+    return f"{table_dir.rstrip('/')}/{_PREFIX}{number:06d}"
+
+
+def write_numbered(df: DataFrame, table_dir: str, number: int) -> str:
+    """Writes snapshot ``number`` (overwriting an unfinished or replayed one)."""
+    path = version_path(table_dir, number)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_before(spark: SparkSession, table_dir: str, number: int,
+                schema: StructType | None = None) -> DataFrame | None:
+    """The newest complete snapshot numbered below ``number``, or None."""
+    older = [path for n, path, done in _versions(spark, table_dir) if done and n < number]
+    if not older:
+        return None
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(older[-1])
