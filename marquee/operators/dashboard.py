@@ -127,6 +127,7 @@ def critics_over_audience(films: DataFrame, limit: int = 7) -> DataFrame:
 
 
 def hype_scatter(hype: DataFrame) -> DataFrame:
+    """Every hype-labelled film: views against ROI, with composite and label."""
     return hype.select("title", "release_year", "primary_genre", "trailer_views",
                        "roi_ratio", "composite_score", "outcome_label")
 

@@ -145,6 +145,10 @@ def hype_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.hype_counts(models(spark, source_dir).mart_hype_vs_revenue)
 
 
+def hype_scatter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.hype_scatter(models(spark, source_dir).mart_hype_vs_revenue)
+
+
 def hype_examples(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.hype_examples(models(spark, source_dir).mart_hype_vs_revenue)
 
