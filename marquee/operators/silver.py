@@ -119,20 +119,26 @@ def stg_trailer_engagement(raw_youtube_trailer_stats: DataFrame) -> DataFrame:
     )
 
 
-BUZZ_TIEBREAK = ("tmdb_id", "title", "text", "author", "event_time", "source", "page")
+# Deliveries tied on time and offset: prefer the more complete one.
+BUZZ_TIEBREAK = ("tmdb_id", "title", "author", "event_time", "source", "page")
 
 
-def stg_buzz(raw_buzz_events: DataFrame, raw_buzz_sentiment: DataFrame) -> DataFrame:
+def stg_buzz(raw_buzz_events: DataFrame, raw_buzz_sentiment: DataFrame,
+             text_tiebreak: bool = True) -> DataFrame:
     """Newest delivery per buzz event, film events only, with stored sentiment.
 
-    The dedup and the sentiment join both partition on ``event_id``, so the
-    join reuses the dedup's shuffle on the event side.
+    Deliveries tied on every other column are finally ordered by their text.
+    Models that never use the text pass ``text_tiebreak=False``: the rows
+    left to choose between then differ only in text, so their result is the
+    same and the scan skips the text column.  The dedup and the sentiment
+    join both partition on ``event_id``, so the join reuses the dedup's
+    shuffle on the event side.
     """
-    # Deliveries tied on time and offset: prefer the more complete one.
+    tiebreak = BUZZ_TIEBREAK + (("text",) if text_tiebreak else ())
     latest = latest_per_key(
         raw_buzz_events, ["event_id"],
         [F.col("ingested_at").desc_nulls_last(), F.col("kafka_offset").desc_nulls_last()]
-        + [F.col(c).desc_nulls_last() for c in BUZZ_TIEBREAK])
+        + [F.col(c).desc_nulls_last() for c in tiebreak])
     events = latest.filter(F.col("tmdb_id").isNotNull())
     scores = raw_buzz_sentiment.select(
         "event_id", F.col("compound").alias("sentiment_compound"),

@@ -78,7 +78,7 @@ def film_buzz(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_film_buzz(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
-    return gold.approx_film_buzz(m.stg_buzz, m.dim_titles)
+    return gold.approx_film_buzz(m.buzz_events, m.dim_titles)
 
 
 def buzz_vs_critics(spark: SparkSession, source_dir: str) -> DataFrame:

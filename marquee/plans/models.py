@@ -85,6 +85,14 @@ class Models:
         return self._given("stg_buzz", lambda: silver.stg_buzz(
             self.bronze("raw_buzz_events"), self.bronze("raw_buzz_sentiment")))
 
+    @cached_property
+    def buzz_events(self) -> DataFrame:
+        """``stg_buzz`` for models that never read the text (which is then not scanned)."""
+        if "stg_buzz" in self.overrides:
+            return self.overrides["stg_buzz"]
+        return silver.stg_buzz(self.bronze("raw_buzz_events"), self.bronze("raw_buzz_sentiment"),
+                               text_tiebreak=False)
+
     @cached_property
     def stg_film_lifecycle(self) -> DataFrame:
         return self._given("stg_film_lifecycle", lambda: silver.stg_film_lifecycle(
@@ -126,7 +134,7 @@ class Models:
     @cached_property
     def mart_film_buzz(self) -> DataFrame:
         return self._given("mart_film_buzz",
-                           lambda: gold.mart_film_buzz(self.stg_buzz, self.dim_titles))
+                           lambda: gold.mart_film_buzz(self.buzz_events, self.dim_titles))
 
     @cached_property
     def mart_buzz_vs_critics(self) -> DataFrame:

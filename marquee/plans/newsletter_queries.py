@@ -10,13 +10,21 @@ from marquee.operators import newsletter, subscriptions
 from marquee.plans.models import Models
 from marquee.sources import storage
 from marquee.sources.tables import Source
-from marquee.session import new_run_folder
+from marquee.session import new_run_folder, work_root
 
 
 def _marts(spark: SparkSession, source_dir: str) -> tuple[Source, DataFrame, DataFrame]:
+    """Source tables plus the two small marts the picks read, checkpointed.
+
+    Every pick reads the films in release and the buzz-versus-critics mart;
+    checkpointing them (into the session's shared checkpoint folder) keeps
+    each pick's plan from rebuilding them from Bronze.
+    """
+    work_root(spark)
     src = Source(spark, source_dir)
     m = Models(src)
-    return src, m.mart_film_lifecycle_current, m.mart_buzz_vs_critics
+    return (src, m.mart_film_lifecycle_current.checkpoint(eager=True),
+            m.mart_buzz_vs_critics.checkpoint(eager=True))
 
 
 def main_pick(spark: SparkSession, source_dir: str, genre: str | None = None) -> DataFrame:
