@@ -34,6 +34,17 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
+def parsed_once(parsed: Column) -> Column:
+    """The parsed message as a column computed once per record.
+
+    Several predicates read fields of the parsed message; Catalyst would
+    push each of them below the projection and parse the JSON once per
+    predicate.  A one-element ``explode`` is a generator, below which
+    predicates on its output are not pushed, so the text is parsed once.
+    """
+    return F.explode(F.array(parsed))
+
+
 # ------------------------------------------------------------ buzz events
 
 def decode_buzz(records: DataFrame, ingested_at) -> DataFrame:
@@ -133,7 +144,7 @@ def undecodable_changes(records: DataFrame) -> DataFrame:
 
 def post_messages(records: DataFrame) -> DataFrame:
     """Firehose messages that create a post (before text and language filters)."""
-    m = F.from_json(value_text(records), SOCIAL_MESSAGE)
+    m = parsed_once(F.from_json(value_text(records), SOCIAL_MESSAGE))
     return (records.select("partition", "offset", m.alias("m"))
             .filter((F.col("m.kind") == "commit") & (F.col("m.commit.operation") == "create")
                     & (F.col("m.commit.collection") == "app.bsky.feed.post")))
@@ -162,5 +173,5 @@ def wiki_changes(records: DataFrame) -> DataFrame:
              .filter(F.col("__v").startswith("data: "))
              .select(F.substring(F.col("__v"), 7, 1 << 30).alias("__j"))
              .filter(is_json_object(F.col("__j")))
-             .select(F.from_json("__j", WIKI_CHANGE).alias("w")))
+             .select(parsed_once(F.from_json("__j", WIKI_CHANGE)).alias("w")))
     return lines.filter((F.col("w.wiki") == "enwiki") & F.col("w.type").isin("edit", "new"))
