@@ -160,6 +160,8 @@ def rebuild_models(warehouse: Warehouse, today=None, only: list[str] | None = No
                 if existing is not None:
                     overrides[name] = existing
     models = warehouse.models(today, overrides)
+    if only is None:
+        models.persist_shared()
     failed: set[str] = set()
     results: list[tuple] = []
     for name in targets:
@@ -183,6 +185,8 @@ def rebuild_models(warehouse: Warehouse, today=None, only: list[str] | None = No
                                 status))
                 if r["failures"]:
                     failed.add(name)
+    if only is None:
+        models.unpersist_shared()
     return spark.createDataFrame(results, quality.RESULT_SCHEMA + ", status string")
 
 
@@ -198,6 +202,7 @@ def publish_layers(warehouse: Warehouse, today=None) -> DataFrame:
     for name in sorted({t for inputs in BRONZE_INPUTS.values() for t in inputs}):
         warehouse.register_bronze(name)
     models = warehouse.models(today)
+    models.persist_shared()
     rows = []
     for name in SILVER_MODELS:
         df = models.get(name)
@@ -207,6 +212,7 @@ def publish_layers(warehouse: Warehouse, today=None) -> DataFrame:
         built = warehouse.publish_gold(name, models.get(name))
         models.overrides[name] = built
         rows.append(("gold", name, "table", built.count()))
+    models.unpersist_shared()
     return spark.createDataFrame(rows, "layer string, name string, kind string, row_count bigint")
 
 
