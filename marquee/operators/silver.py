@@ -90,8 +90,8 @@ def stg_enrichment(raw_omdb_enrichment: DataFrame) -> DataFrame:
         "imdb_id",
         "tmdb_id",
         digits_only(na_to_null("box_office")).alias("box_office_usd"),
-        digits_only(na_to_null("rotten_tomatoes")).cast("int").alias("rt_score"),
-        rnd(na_to_null("metacritic").try_cast("double"), 0).cast("int")
+        digits_only(na_to_null("rotten_tomatoes")).try_cast("int").alias("rt_score"),
+        rnd(na_to_null("metacritic").try_cast("double"), 0).try_cast("int")
         .alias("metacritic_score"),
         na_to_null("imdb_rating").try_cast("decimal(3,1)").alias("imdb_rating"),
         digits_only(na_to_null("imdb_votes")).alias("imdb_votes"),

@@ -116,7 +116,8 @@ def decode_changes(records: DataFrame, ingested_at) -> DataFrame:
         .alias("change_id"),
         F.col("e.op").alias("op"),
         op_label(F.col("e.op")).alias("op_label"),
-        F.coalesce(after["tmdb_id"], before["tmdb_id"]).alias("tmdb_id"),
+        F.when(after.isNotNull(), after["tmdb_id"]).otherwise(before["tmdb_id"])
+        .alias("tmdb_id"),
         F.when(after.isNotNull(), after["title"]).otherwise(before["title"]).alias("title"),
         after["status"].alias("after_status"),
         after["popularity"].alias("after_popularity"),

@@ -24,7 +24,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         if source is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.col(f"`{source}`").cast(field.dataType).alias(field.name))
+            cols.append(F.col(f"`{source}`").try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 
