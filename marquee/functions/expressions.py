@@ -49,10 +49,6 @@ def nullif_zero(c: ColumnOrName) -> Column:
     return F.when(c != 0, c)
 
 
-def blank_to_null(c: ColumnOrName) -> Column:
-    c = col(c)
-    return F.when(c != "", c)
-
 
 def strict_date(text: ColumnOrName) -> Column:
     """A DATE from ``YYYY-MM-DD`` text that names a real calendar day, else NULL.

@@ -8,7 +8,6 @@ results depend only on the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import lifecycle
 from marquee.sources.tables import Source
@@ -46,7 +45,3 @@ def snapshot_changes(spark: SparkSession, source_dir: str, run_id: str | None =
 def replay_now_playing_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Source(spark, source_dir)
     return lifecycle.replay_now_playing_runs(src("film_lifecycle"), src("landed_responses"))
-
-
-def ordered_state(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("tmdb_id"))
