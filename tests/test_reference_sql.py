@@ -11,10 +11,17 @@ import pytest
 from compare import diff_rows
 from conftest import data_dir, duck_for
 from marquee.operators.reference_sql import MODEL_SQL, reference_sql
-from marquee.plans import catalog_queries, lifecycle_queries, buzz_queries
+from marquee.plans import (
+    buzz_queries,
+    catalog_queries,
+    job_queries,
+    lifecycle_queries,
+    newsletter_queries,
+)
 
 ENTRY = {}
-for module in (catalog_queries, lifecycle_queries, buzz_queries):
+for module in (catalog_queries, lifecycle_queries, buzz_queries, newsletter_queries,
+               job_queries):
     for name in MODEL_SQL:
         if hasattr(module, name) and name not in ENTRY:
             ENTRY[name] = getattr(module, name)
