@@ -3,7 +3,7 @@
 Layout under ``root``:
 
 ``bronze/<table>/v=NNNNNN``   upserted Bronze tables, one complete snapshot each;
-``bronze/<table>/landed``     rows appended by the stream landings;
+``bronze/<table>/landed``     rows appended by the stream landings, by ingest day;
 ``gold/<table>/v=NNNNNN``     Gold tables, replaced by writing a new snapshot;
 ``state/<table>/v=NNNNNN``    operational tables (films in release, subscribers);
 ``topics/<topic>``            transport records (one Parquet file per publish);
@@ -68,7 +68,7 @@ class Warehouse:
         snap = storage.read_latest(self.spark, self.bronze_dir(name))
         base = conform(snap, TABLES[name]) if snap is not None else self._seed(name)
         if name in APPEND_ONLY and storage.path_exists(self.spark, self.landed_dir(name)):
-            landed = self.spark.read.option("recursiveFileLookup", "true").parquet(
+            landed = self.spark.read.option("basePath", self.landed_dir(name)).parquet(
                 self.landed_dir(name))
             base = base.unionByName(conform(landed, TABLES[name]))
         return base
