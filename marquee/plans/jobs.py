@@ -53,10 +53,13 @@ def load_trailer_stats(warehouse: Warehouse, landed: DataFrame, now) -> DataFram
 # ------------------------------------------------------------ catalog
 
 def refresh_catalog(warehouse: Warehouse, landed: DataFrame, loaded_at, batch_id: str,
-                    today) -> tuple[DataFrame, DataFrame, DataFrame]:
+                    today, fail_when_unhealthy: bool = False
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Loads the three catalog sources, rebuilds every model and reports health.
 
-    Returns (layer health, check results, source freshness).
+    Returns (layer health, check results, source freshness).  With
+    ``fail_when_unhealthy`` an empty or unreadable layer raises
+    ``quality.UnhealthyLayers`` after everything is written.
     """
     load_movie_details(warehouse, landed, loaded_at, batch_id)
     load_critic_scores(warehouse, landed, loaded_at)
@@ -66,6 +69,8 @@ def refresh_catalog(warehouse: Warehouse, landed: DataFrame, loaded_at, batch_id
     models = warehouse.models(today)
     health = quality.layer_health(warehouse.spark, health_counts(warehouse, models))
     freshness = quality.source_freshness(warehouse.spark, freshness_inputs(warehouse))
+    if fail_when_unhealthy:
+        quality.assert_healthy(health)
     return health, checks, freshness
 
 

@@ -108,3 +108,13 @@ def test_layer_health_and_freshness(spark):
         spark, {"raw_tmdb_movies": src("raw_tmdb_movies")}).collect()}
     assert len(fresh) == 6 and fresh["raw_buzz_events"]["rows"] == 0
     assert fresh["raw_tmdb_movies"]["newest"] is not None
+
+
+def test_unhealthy_layers_raise(spark):
+    rows = quality.layer_health(spark, {"raw_tmdb_movies": 3, "stg_movies": 0,
+                                        "fact_title_performance": None,
+                                        "mart_hype_vs_revenue": 2})
+    with pytest.raises(quality.UnhealthyLayers, match="stg_movies is empty"):
+        quality.assert_healthy(rows)
+    fine = quality.layer_health(spark, {t: 1 for t in quality.HEALTH_TABLES})
+    assert quality.assert_healthy(fine) is fine
