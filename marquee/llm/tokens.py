@@ -10,12 +10,14 @@ words.  Texts with other white space next to a space are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
+MARKS = ".,;:!?"
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -23,54 +25,74 @@ def as_bytes(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def byte_symbols() -> list[str]:
+    """The visible character that stands for each byte in vocabulary files: the
+    byte's own where Latin-1 shows one, else the next from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return [chr(byte if byte in shown else next(spare)) for byte in range(256)]
+
+
+class WordIds(dict):
+    """Packed ids of words with the space before them, worked out when first asked for.
+
+    Words that start or end in other white space have None: their ids depend on
+    what stands beside them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.marks = {mark: self.whole(mark) for mark in MARKS}
+        self.newline = self.whole("\n")
+
+    def whole(self, text: str) -> bytes:
+        return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def letters(self, word: str) -> bytes:
+        """Ids of letters, alone or before one mark: single units for the model."""
+        mark = self.marks.get(word[-1], b"")
+        symbols = (word[:-1] if mark else word).encode().decode("latin-1").translate(self.symbols)
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes() + mark
+
+    def __missing__(self, word: str) -> bytes | None:
+        if not word or word[0].isspace() or word[-1].isspace():
+            ids = None
+        else:
+            lines = word.split("\n")
+            if all((line[:-1] if line[-1:] in self.marks else line).isalpha() for line in lines):
+                lines[0] = " " + lines[0]
+                ids = self.newline.join(map(self.letters, lines))
+            else:
+                ids = self.whole(" " + word)
+        self[word] = ids
+        return ids
+
+
 class ByteTokenizer:
     """Encodes texts to ids packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str, cached_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
-        self.tokenizer = Tokenizer.from_file(path)
+        self.ids = WordIds(Tokenizer.from_file(path))
         self.cached_words = cached_words
-        self.ids: dict[str, bytes | None] = {}
-        self.separator = self._whole(["\r"])[0]
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [as_bytes(each.ids) for each in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Adds the ids of new words, many to a call with a carriage return between."""
-        plain, other = [], []
-        for word in words:
-            if not word or word[0].isspace() or word[-1].isspace():
-                self.ids[word] = None
-            else:
-                (other if "\r" in word else plain).append(word)
-        self.ids.update(zip(other, self._whole([" " + word for word in other])))
-        groups = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        mark = int.from_bytes(self.separator, "little")
-        for group, packed in zip(groups, self._whole([" " + "\r ".join(g) for g in groups])):
-            ends = np.flatnonzero(np.frombuffer(packed, "<u4") == mark) * ID_BYTES
-            start = 0
-            for word, end in zip(group, [*ends.tolist(), len(packed)], strict=True):
-                self.ids[word] = packed[start:end]
-                start = end + ID_BYTES
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.split(" ") for text in texts]
-        words = set().union(*(each[1:] for each in split))
-        if len(self.ids) > self.cached_words:
-            self.ids = {word: self.ids[word] for word in words if word in self.ids}
-        self._learn(words - self.ids.keys())
-        heads = self._whole([each[0] for each in split])
         packed = []
-        for text, each, head in zip(texts, split, heads):
-            if len(each) > 1 and (not each[0] or each[0][-1].isspace()):
-                packed.append(self._whole([text])[0])
+        for text in texts:
+            first, *words = text.split(" ")
+            if words and (not first or first[-1].isspace()):
+                packed.append(self.ids.whole(text))
                 continue
             try:
-                packed.append(head + b"".join(map(self.ids.__getitem__, each[1:])))
-            except TypeError:  # a word without ids of its own: white space beside a space
-                packed.append(self._whole([text])[0])
+                packed.append(self.ids.whole(first) + b"".join(map(self.ids.__getitem__, words)))
+            except TypeError:  # a word without ids of its own
+                packed.append(self.ids.whole(text))
+        if len(self.ids) > self.cached_words:  # keep the words in use, which are mostly frequent
+            used = {word: self.ids[word] for text in texts for word in text.split(" ")}
+            self.ids.clear()
+            self.ids.update(used)
         return packed
 
 

@@ -22,21 +22,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marquee.llm.texts import SLICE
-from marquee.llm.tokens import as_bytes
+from marquee.llm.tokens import as_bytes, byte_symbols
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 NO_MERGE = 1 << 40
 SHORT_WORD = 256
 
 
-def byte_symbols() -> list[str]:
-    """The visible character that stands for each byte in vocabulary files: the
-    byte's own where Latin-1 shows one, else the next from U+0100 on."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(byte if byte in shown else next(spare)) for byte in range(256)]
-
-
 class WordBpe:
     """Encodes texts to ids and decodes ids to their symbols joined by spaces."""
 
