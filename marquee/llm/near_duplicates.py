@@ -221,11 +221,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         shared_ngrams, "key bigint, ngrams array<bigint>, held array<int>"), "shared-ngrams")
 
     enough = -F.floor(-F.col("n") * PERCENT / 100)
-    able = (shared.groupBy("key").agg(F.sum(F.size("ngrams")).alias("kept")).join(sizes, "key")
-            .where(F.col("kept") >= enough).select("key", "n", "kept"))
-    ordered = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("held", "ngrams"))))
-    rows = saved(spark, shared.join(able, "key").groupBy("key", "n", "kept").agg(
-        ordered.alias("ordered")).select(
+    found = F.flatten(F.collect_list(F.arrays_zip("held", "ngrams")))
+    able = (shared.groupBy("key").agg(found.alias("found")).join(sizes, "key")
+            .withColumn("kept", F.size("found")).where(F.col("kept") >= enough)
+            .withColumn("ordered", F.array_sort("found")))
+    rows = saved(spark, able.select(
         "key", "n", "kept", F.col("ordered.ngrams").alias("ngrams"),
         F.slice("ordered.ngrams", 1, (F.col("kept") - enough + 1).cast("int")).alias("early")),
         "near-copies")
