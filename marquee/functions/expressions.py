@@ -29,18 +29,16 @@ def rnd(c: ColumnOrName, digits: int) -> Column:
     return F.round(col(c) * F.lit(scale), 0) / F.lit(scale)
 
 
-def rounded_mean(c: ColumnOrName, digits: int, scale: int = 6) -> Column:
+def rounded_mean(c: ColumnOrName, digits: int) -> Column:
     """Mean rounded half away from zero, independent of summation order.
 
-    Values are summed as exact integers at ``scale`` decimals (inputs carry
-    at most that many), so the result does not depend on how rows are
-    partitioned; only the final division is done in floating point.  NULL
-    when there are no values.
+    Values are summed as decimals with 16 places, so the result does not depend
+    on how rows are partitioned; only the final division is done in floating
+    point.  NULL when there are no values.
     """
     c = col(c)
-    total = F.sum(F.round(c * F.lit(float(10 ** scale)), 0).cast("decimal(38,0)"))
-    mean_scaled = (total.cast("double") * F.lit(float(10 ** digits))
-                   / (F.count(c) * F.lit(float(10 ** scale))))
+    total = F.sum(c.cast("decimal(38,16)"))
+    mean_scaled = total.cast("double") * F.lit(float(10 ** digits)) / F.count(c)
     return F.round(mean_scaled, 0) / F.lit(float(10 ** digits))
 
 
@@ -74,7 +72,10 @@ def iso_instant(text: ColumnOrName) -> Column:
     text and junk give NULL.
     """
     t = col(text)
-    return F.when(t.rlike(_ISO_INSTANT), t.try_cast("timestamp"))
+    zoned = (F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00Z")))
+             .when(t.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$") & (F.length(t) > 10), t)
+             .otherwise(F.concat(t, F.lit("Z"))))
+    return F.when(t.rlike(_ISO_INSTANT), zoned.try_cast("timestamp"))
 
 
 def digits_only(text: ColumnOrName) -> Column:

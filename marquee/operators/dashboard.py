@@ -137,7 +137,7 @@ def hype_counts(hype: DataFrame) -> DataFrame:
     return hype.groupBy("outcome_label").agg(
         F.count(F.lit(1)).alias("films"),
         rounded_mean("roi_ratio", 1).alias("avg_roi"),
-        rounded_mean("trailer_views", 0, scale=0).alias("avg_views"))
+        rounded_mean("trailer_views", 0).alias("avg_views"))
 
 
 def hype_examples(hype: DataFrame, labels: Sequence[str] = ("Overhyped", "Hidden gem"),

@@ -137,8 +137,8 @@ def mart_genre_trends(films_df: DataFrame) -> DataFrame:
     return (films_df.filter(F.col("primary_genre").isNotNull())
             .groupBy("primary_genre", "release_year")
             .agg(F.count(F.lit(1)).alias("film_count"),
-                 rounded_mean("budget_usd", 0, scale=0).alias("avg_budget_usd"),
-                 rounded_mean("revenue_usd", 0, scale=0).alias("avg_revenue_usd"),
+                 rounded_mean("budget_usd", 0).alias("avg_budget_usd"),
+                 rounded_mean("revenue_usd", 0).alias("avg_revenue_usd"),
                  rounded_mean("roi_ratio", 2).alias("avg_roi"),
                  rounded_mean("tmdb_rating", 2).alias("avg_tmdb_rating"),
                  rounded_mean("popularity_score", 1).alias("avg_popularity")))
@@ -150,8 +150,8 @@ def _roi_decade_aggs(median: Column) -> list[Column]:
         F.count("roi_ratio").alias("films_with_roi"),
         rounded_mean("roi_ratio", 2).alias("avg_roi"),
         rnd(median, 2).alias("median_roi"),
-        rounded_mean("budget_usd", 0, scale=0).alias("avg_budget_usd"),
-        rounded_mean("revenue_usd", 0, scale=0).alias("avg_revenue_usd"),
+        rounded_mean("budget_usd", 0).alias("avg_budget_usd"),
+        rounded_mean("revenue_usd", 0).alias("avg_revenue_usd"),
         pct(F.count_if(F.col("is_profitable")), F.count("roi_ratio")).alias("profitable_pct"),
     ]
 

@@ -25,7 +25,7 @@ IMAGE_TYPE = ("struct<tmdb_id:bigint,title:string,status:string,popularity:doubl
               "updated_at:timestamp>")
 
 
-def _round_binary(values: Column, digits: Column) -> Column:
+def round_binary(values: Column, digits: Column) -> Column:
     """Rounds the exact binary value of each double, ties to even.
 
     Spark's ``bround`` rounds the shortest decimal text of a double (2.675 is
@@ -77,9 +77,9 @@ def now_playing_snapshot(landed: DataFrame, max_pages: int = MAX_NOW_PLAYING_PAG
         "run_id",
         F.col("r.id").alias("tmdb_id"),
         title.alias("title"),
-        _round_binary(F.col("__pop"), F.lit(3)).alias("popularity"),
+        round_binary(F.col("__pop"), F.lit(3)).alias("popularity"),
         F.coalesce(F.col("r.vote_count"), F.lit(0)).cast("int").alias("vote_count"),
-        _round_binary(F.coalesce(F.col("r.vote_average"), F.lit(0.0)), F.lit(1))
+        round_binary(F.coalesce(F.col("r.vote_average"), F.lit(0.0)), F.lit(1))
         .alias("vote_average"),
     )
 

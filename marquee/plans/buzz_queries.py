@@ -11,8 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import buzz, sentiment, silver
+from marquee.plans.jobs import append_sentiment
+from marquee.plans.warehouse import Warehouse
+from marquee.session import new_run_folder
 from marquee.sources import records as rec
 from marquee.sources.tables import Source
+from marquee.streaming import producers, transport
 
 
 def _now() -> dt.datetime:
@@ -55,7 +59,7 @@ def wiki_edit_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_buzz_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Records of all three producers as (key, value) for the buzz topic."""
+    """Publishes the events of all three producers on the buzz topic; returns its records."""
     src = Source(spark, source_dir)
     movies = _stg_movies(src)
     targets = buzz.comment_targets(src("raw_youtube_trailer_stats"), movies)
@@ -63,7 +67,9 @@ def publish_buzz_events(spark: SparkSession, source_dir: str) -> DataFrame:
     posts = rec.social_posts(rec.of_topic(src("stream_records"), rec.SOCIAL_TOPIC))
     mentions = buzz.match_mentions(posts, buzz.title_watchlist(movies))
     edits = buzz.wiki_edit_events(src("stream_records"), movies)
-    return buzz.buzz_records(comments, mentions, edits)
+    topic_dir = f"{new_run_folder(spark, 'topics')}/{rec.BUZZ_TOPIC}"
+    transport.publish(buzz.buzz_records(comments, mentions, edits), topic_dir, rec.BUZZ_TOPIC)
+    return producers.read_published(spark, topic_dir)
 
 
 def feed_yield(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,9 +94,10 @@ def score_sentiment(spark: SparkSession, source_dir: str, scored_at=None) -> Dat
 
 def update_sentiment(spark: SparkSession, source_dir: str, scored_at=None,
                      rescore: bool = False) -> DataFrame:
-    src = Source(spark, source_dir)
-    return sentiment.update_sentiment(src("raw_buzz_events"), src("raw_buzz_sentiment"),
-                                      src("sentiment_lexicon"), scored_at or _now(), rescore)
+    """Appends missing scores to the stored ones in a new warehouse; returns the new scores."""
+    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"), seed_dir=source_dir)
+    return append_sentiment(warehouse, Source(spark, source_dir)("sentiment_lexicon"),
+                            scored_at or _now(), rescore)
 
 
 def sentiment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:

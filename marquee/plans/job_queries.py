@@ -28,6 +28,7 @@ from marquee.plans.warehouse import (
 from marquee.session import new_run_folder
 from marquee.sources import landed as landed_src
 from marquee.sources import storage
+from marquee.sources.schemas import TABLES
 from marquee.sources.tables import Source
 from marquee.streaming import landing, marts, producers
 
@@ -93,9 +94,7 @@ def declared_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layer_health(spark: SparkSession, source_dir: str) -> DataFrame:
-    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"), seed_dir=source_dir)
-    counts = health_counts(warehouse, warehouse.models(_today()))
-    return quality.layer_health(spark, counts)
+    return quality.layer_health(spark, health_counts(_warehouse(spark, source_dir), _today()))
 
 
 def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,7 +177,7 @@ def land_buzz_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     landing.land_buzz_stream(spark, f"{source_dir.rstrip('/')}/stream_records.parquet",
                              f"{root}/table", f"{root}/checkpoint", at,
                              rejects_dir=f"{root}/rejects")
-    return landing.read_landed(spark, f"{root}/table")
+    return landing.read_landed(spark, f"{root}/table", schema=TABLES["raw_buzz_events"])
 
 
 def land_change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,7 +188,7 @@ def land_change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     landing.land_change_stream(spark, f"{source_dir.rstrip('/')}/stream_records.parquet",
                                f"{root}/table", f"{root}/checkpoint", at,
                                rejects_dir=f"{root}/rejects")
-    return landing.read_landed(spark, f"{root}/table")
+    return landing.read_landed(spark, f"{root}/table", schema=TABLES["raw_cdc_film_lifecycle"])
 
 
 def film_buzz_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,9 +220,9 @@ def social_buzz_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Source(spark, source_dir)
     root = _stream_folder(spark, "social_buzz_stream")
     producers.social_buzz_stream(spark, f"{source_dir.rstrip('/')}/stream_records.parquet",
-                                 Models(src).stg_movies, f"{root}/records", f"{root}/counts",
+                                 Models(src).stg_movies, f"{root}/topic", f"{root}/counts",
                                  f"{root}/checkpoint")
-    return producers.read_published(spark, f"{root}/records").select("key", "value")
+    return producers.read_published(spark, f"{root}/topic")
 
 
 def wiki_buzz_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,7 +230,7 @@ def wiki_buzz_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Source(spark, source_dir)
     root = _stream_folder(spark, "wiki_buzz_stream")
     producers.wiki_buzz_stream(spark, f"{source_dir.rstrip('/')}/stream_records.parquet",
-                               Models(src).stg_movies, f"{root}/records", f"{root}/counts",
+                               Models(src).stg_movies, f"{root}/topic", f"{root}/counts",
                                f"{root}/checkpoint")
-    return producers.read_published(spark, f"{root}/records").select("key", "value")
+    return producers.read_published(spark, f"{root}/topic")
 

@@ -66,8 +66,7 @@ def refresh_catalog(warehouse: Warehouse, landed: DataFrame, loaded_at, batch_id
     load_trailer_stats(warehouse, landed, loaded_at)
     checks = rebuild_models(warehouse, today).cache()
     checks.count()
-    models = warehouse.models(today)
-    health = quality.layer_health(warehouse.spark, health_counts(warehouse, models))
+    health = quality.layer_health(warehouse.spark, health_counts(warehouse, today, published=True))
     freshness = quality.source_freshness(warehouse.spark, freshness_inputs(warehouse))
     if fail_when_unhealthy:
         quality.assert_healthy(health)
@@ -76,15 +75,20 @@ def refresh_catalog(warehouse: Warehouse, landed: DataFrame, loaded_at, batch_id
 
 # ------------------------------------------------------------ buzz
 
-def _publish_once(warehouse: Warehouse, records: DataFrame, topic: str, run_tag: str,
-                  order: str | None = None, route=None) -> None:
-    """Publishes ``records`` on ``topic`` unless this run already did."""
-    marker = f"{warehouse.root}/published/{topic}/{run_tag}"
-    if storage.path_exists(warehouse.spark, marker + "/_SUCCESS"):
-        return
-    transport.publish(records, warehouse.topic_dir(topic), topic, order=order, route=route)
-    warehouse.spark.createDataFrame([(run_tag,)], "run string").write.mode(
-        "overwrite").parquet(marker)
+def append_sentiment(warehouse: Warehouse, lexicon: DataFrame, scored_at,
+                     rescore: bool = False) -> DataFrame:
+    """Adds scores of texts without one to raw_buzz_sentiment and returns them.
+
+    ``rescore`` discards all stored scores and scores every text again.
+    """
+    stored = warehouse.bronze("raw_buzz_sentiment")
+    scores = storage.replace_table(
+        sentiment.update_sentiment(warehouse.bronze("raw_buzz_events"), stored, lexicon,
+                                   scored_at, rescore),
+        f"{warehouse.root}/new-scores")
+    warehouse.replace_bronze("raw_buzz_sentiment",
+                             scores if rescore else stored.unionByName(scores))
+    return scores
 
 
 def refresh_buzz(warehouse: Warehouse, landed: DataFrame, stream_records: DataFrame,
@@ -96,15 +100,12 @@ def refresh_buzz(warehouse: Warehouse, landed: DataFrame, stream_records: DataFr
     comments = buzz.comment_events(landed, targets)
     topic_dir = warehouse.topic_dir(rec.BUZZ_TOPIC)
     transport.seed_topic(stream_records, topic_dir, rec.BUZZ_TOPIC)
-    _publish_once(warehouse, buzz.buzz_records(comments), rec.BUZZ_TOPIC, run_tag)
+    transport.publish(buzz.buzz_records(comments), topic_dir, rec.BUZZ_TOPIC, run=run_tag)
     landing.land_buzz_stream(spark, topic_dir, warehouse.landed_dir("raw_buzz_events"),
                              warehouse.checkpoint_dir("land_buzz"), ingested_at,
                              rejects_dir=f"{warehouse.root}/rejects/buzz_events")
-    stored = warehouse.bronze("raw_buzz_sentiment")
-    new_scores = sentiment.update_sentiment(warehouse.bronze("raw_buzz_events"), stored,
-                                            lexicon, scored_at)
-    warehouse.replace_bronze("raw_buzz_sentiment", stored.unionByName(new_scores))
-    rebuild_models(warehouse, today, only=BUZZ_MODELS).count()
+    append_sentiment(warehouse, lexicon, scored_at)
+    rebuild_models(warehouse, today, only=BUZZ_MODELS, build_all=True)
     return warehouse.gold("mart_film_buzz")
 
 
@@ -121,20 +122,22 @@ def _change_records(changes: DataFrame) -> DataFrame:
 
 def refresh_lifecycle(warehouse: Warehouse, landed: DataFrame, stream_records: DataFrame,
                       now, ingested_at, today, run_tag: str) -> DataFrame:
-    """Syncs the latest snapshot, publishes and lands its changes, rebuilds lifecycle marts."""
+    """Syncs the latest snapshot, publishes and lands its changes, rebuilds lifecycle marts.
+
+    The operational table is replaced after its changes are published: a run that
+    stops in between finds the same changes again and publishes them once.
+    """
     spark = warehouse.spark
-    state = warehouse.state("film_lifecycle").cache()
-    after = lifecycle.sync_latest_run(state, landed, now).cache()
-    changes = lifecycle.snapshot_changes(state, after, now)
-    records = _change_records(changes).cache()
-    records.count()
-    warehouse.replace_state("film_lifecycle", after)
+    state = warehouse.state("film_lifecycle")
+    after = lifecycle.sync_latest_run(state, landed, now)
+    records = _change_records(lifecycle.snapshot_changes(state, after, now))
     topic_dir = warehouse.topic_dir(rec.CHANGE_TOPIC)
     transport.seed_topic(stream_records, topic_dir, rec.CHANGE_TOPIC)
-    _publish_once(warehouse, records, rec.CHANGE_TOPIC, run_tag, order="__order",
-                  route=lambda key: F.get_json_object(key, "$.tmdb_id"))
+    transport.publish(records, topic_dir, rec.CHANGE_TOPIC, order="__order", run=run_tag,
+                      route=lambda key: F.get_json_object(key, "$.tmdb_id"))
+    warehouse.replace_state("film_lifecycle", after)
     landing.land_change_stream(spark, topic_dir, warehouse.landed_dir("raw_cdc_film_lifecycle"),
                                warehouse.checkpoint_dir("land_changes"), ingested_at,
                                rejects_dir=f"{warehouse.root}/rejects/changes")
-    rebuild_models(warehouse, today, only=LIFECYCLE_MODELS).count()
+    rebuild_models(warehouse, today, only=LIFECYCLE_MODELS, build_all=True)
     return warehouse.gold("mart_film_lifecycle_current")

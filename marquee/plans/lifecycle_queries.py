@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import lifecycle
+from marquee.plans.warehouse import Warehouse
+from marquee.session import new_run_folder
 from marquee.sources.tables import Source
 
 
@@ -25,11 +27,14 @@ def latest_run_time(landed: DataFrame):
 
 def sync_snapshot(spark: SparkSession, source_dir: str, run_id: str | None = None,
                   now=None) -> DataFrame:
+    """Replaces the operational table in a new warehouse and returns it as stored."""
     src = Source(spark, source_dir)
     landed = src("landed_responses")
     when = now if now is not None else latest_run_time(landed)
-    return lifecycle.sync_latest_run(src("film_lifecycle"), landed, when or "1970-01-01",
-                                     run_id)
+    after = lifecycle.sync_latest_run(src("film_lifecycle"), landed, when or "1970-01-01",
+                                      run_id)
+    warehouse = Warehouse(spark, new_run_folder(spark, "warehouse"), seed_dir=source_dir)
+    return warehouse.replace_state("film_lifecycle", after)
 
 
 def snapshot_changes(spark: SparkSession, source_dir: str, run_id: str | None = None,

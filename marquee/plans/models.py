@@ -109,10 +109,19 @@ class Models:
 
     @cached_property
     def films(self) -> DataFrame:
-        """Fact rows with their title columns."""
+        """Fact rows with their title columns; from the stored tables when both are given."""
+        if {"fact_title_performance", "dim_titles"} <= self.overrides.keys():
+            facts, titles = self.fact_title_performance, self.dim_titles
+            own = [c for c in titles.columns if c == "title_key" or c not in facts.columns]
+            return facts.join(titles.select(*own), "title_key")
         return self._given("films", lambda: gold.films(
             self.stg_movies, self.stg_enrichment, self.stg_trailer_engagement))
 
+    def store(self, name: str, built: DataFrame) -> None:
+        """From now on ``name`` reads the stored table, here and in models built later."""
+        self.overrides[name] = built
+        self.__dict__[name] = built
+
     @cached_property
     def fact_title_performance(self) -> DataFrame:
         return self._given("fact_title_performance",

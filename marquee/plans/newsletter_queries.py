@@ -33,8 +33,8 @@ def main_pick(spark: SparkSession, source_dir: str, genre: str | None = None) ->
 
 
 def leaving_soon_pick(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, current, _ = _marts(spark, source_dir)
-    return newsletter.leaving_soon_pick(current)
+    return newsletter.leaving_soon_pick(
+        Models(Source(spark, source_dir)).mart_film_lifecycle_current)
 
 
 def underrated_pick(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,14 +64,18 @@ def digest_fields(spark: SparkSession, source_dir: str,
     return newsletter.digest_fields(details, day or dt.date.today())
 
 
+def newsletter_reason_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    src, current, gap = _marts(spark, source_dir)
+    return newsletter.newsletter_reason_line(
+        newsletter.digest_details(src("newsletter_subscribers"), current, gap))
+
+
 def weekly_newsletter(spark: SparkSession, source_dir: str,
                       day: dt.date | str | None = None) -> DataFrame:
     """Digests of the whole list with their mail-merge fields, one row per subscriber."""
     src, current, gap = _marts(spark, source_dir)
-    details = newsletter.digest_details(src("newsletter_subscribers"), current, gap).cache()
-    ids = newsletter.subscriber_digests_from(details)
-    fields = newsletter.digest_fields(details, day or dt.date.today())
-    return ids.join(fields.drop("genre_pref"), "email")
+    details = newsletter.digest_details(src("newsletter_subscribers"), current, gap)
+    return newsletter.weekly_rows(details, day or dt.date.today())
 
 
 def apply_subscriptions(spark: SparkSession, source_dir: str,

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import quality
@@ -58,18 +59,21 @@ class Warehouse:
         return f"{self.root}/checkpoints/{query}"
 
     # ---------------------------------------------------------------- reads
-    def _seed(self, name: str) -> DataFrame:
-        if self.seed_dir is None:
+    def _seed(self, name: str, required: bool = False) -> DataFrame:
+        if self.seed_dir is None and not required:
             return empty_table(self.spark, name)
-        return read_table(self.spark, self.seed_dir, name, missing_ok=True)
+        return read_table(self.spark, self.seed_dir or self.root, name, missing_ok=not required)
 
-    def bronze(self, name: str) -> DataFrame:
-        """Current Bronze table: its newest snapshot, else the seed, plus landed rows."""
+    def bronze(self, name: str, required: bool = False) -> DataFrame:
+        """Current Bronze table: its newest snapshot, else the seed, plus landed rows.
+
+        A table that exists nowhere reads as empty, or fails when ``required``.
+        """
         snap = storage.read_latest(self.spark, self.bronze_dir(name))
-        base = conform(snap, TABLES[name]) if snap is not None else self._seed(name)
+        base = conform(snap, TABLES[name]) if snap is not None else self._seed(name, required)
         if name in APPEND_ONLY and storage.path_exists(self.spark, self.landed_dir(name)):
-            landed = self.spark.read.option("basePath", self.landed_dir(name)).parquet(
-                self.landed_dir(name))
+            landed = self.spark.read.schema(TABLES[name]).option(
+                "basePath", self.landed_dir(name)).parquet(self.landed_dir(name))
             base = base.unionByName(conform(landed, TABLES[name]))
         return base
 
@@ -107,7 +111,15 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
 
     def register_bronze(self, name: str) -> None:
-        """Registers a Bronze table over its newest snapshot (or its seed file)."""
+        """Registers a Bronze table over its newest snapshot (or its seed file).
+
+        A table with landed rows is first written out whole, so the catalog shows
+        every row that the warehouse reads.
+        """
+        if name in APPEND_ONLY and storage.path_exists(self.spark, self.landed_dir(name)):
+            path = storage.write_version(self.bronze(name), f"{self.root}/catalog-copies/{name}")
+            self._point_table(f"bronze.{name}", path)
+            return
         path = storage.latest_version_path(self.spark, self.bronze_dir(name))
         if path is None and self.seed_dir is not None:
             seed = table_path(self.seed_dir, name)
@@ -137,11 +149,13 @@ def build_order() -> list[str]:
     return list(SILVER_MODELS) + list(GOLD_MODELS)
 
 
-def rebuild_models(warehouse: Warehouse, today=None, only: list[str] | None = None) -> DataFrame:
+def rebuild_models(warehouse: Warehouse, today=None, only: list[str] | None = None,
+                   build_all: bool = False) -> DataFrame:
     """Rebuilds Silver views and Gold tables in dependency order, checking each.
 
     A model is built only if every check on every model it depends on,
-    directly or not, passed; otherwise its checks report ``skip``.  With
+    directly or not, passed; otherwise its checks report ``skip``, unless
+    ``build_all`` asks for every model whatever its checks say.  With
     ``only``, just those models are rebuilt and checked, and the others are
     read as they stand (published Gold tables, else built from Bronze).
     """
@@ -166,17 +180,16 @@ def rebuild_models(warehouse: Warehouse, today=None, only: list[str] | None = No
     results: list[tuple] = []
     for name in targets:
         checks = [c for c in quality.DECLARED_CHECKS if c.model == name]
-        if _upstream_closure(name) & failed:
+        if _upstream_closure(name) & failed and not build_all:
             failed.add(name)
             results.extend((c.model, c.check_name, c.column_name, None, "skip") for c in checks)
             continue
         df = models.get(name)
         if name in SILVER_MODELS:
             df.createOrReplaceTempView(name)
-            built = df
         else:
             built = warehouse.publish_gold(name, df)
-        models.overrides[name] = built
+            models.store(name, built)
         if checks:
             rows = quality.run_checks(checks, models.get).collect()
             for r in rows:
@@ -210,46 +223,75 @@ def publish_layers(warehouse: Warehouse, today=None) -> DataFrame:
         rows.append(("silver", name, "view", df.count()))
     for name in GOLD_MODELS:
         built = warehouse.publish_gold(name, models.get(name))
-        models.overrides[name] = built
+        models.store(name, built)
         rows.append(("gold", name, "table", built.count()))
     models.unpersist_shared()
     return spark.createDataFrame(rows, "layer string, name string, kind string, row_count bigint")
 
 
-_WRITE_WORDS = re.compile(
-    r"\b(insert|update|delete|merge|drop|create|alter|truncate|replace|grant|revoke|"
-    r"refresh|cache|uncache|set|reset|add|load|msck|use|call|analyze)\b", re.IGNORECASE)
+_LOGICAL = "org.apache.spark.sql.catalyst.plans.logical."
+_REFLECTIVE = re.compile(r"\b(java_method|reflect|try_reflect)\b", re.IGNORECASE)
 
 
-def _without_literals(sql: str) -> str:
-    sql = re.sub(r"--[^\n]*", " ", sql)
-    sql = re.sub(r"/\*.*?\*/", " ", sql, flags=re.DOTALL)
-    return re.sub(r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`", " ", sql)
+def _nodes(plan):
+    """A parsed statement's nodes, those of its WITH clauses included."""
+    yield plan
+    for below in (plan.children(), plan.innerChildren()):
+        for i in range(below.size()):
+            if hasattr(below.apply(i), "innerChildren"):
+                yield from _nodes(below.apply(i))
 
 
 def query_gold(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
-    """Runs a caller's read-only query over the published tables, values bound.
+    """Runs a caller's read-only query over the published Gold tables, values bound.
 
-    Only a single SELECT (or WITH ... SELECT) is accepted; statements that
-    write or change the catalog are refused before Spark sees them, and
-    caller values are passed as named parameters, never spliced into text.
+    Spark's own parser says whether the text is one query, before anything runs.
+    Once names are resolved, every relation must be a Gold table, so files, other
+    namespaces and views are refused, as are functions that call Java methods.
     """
-    bare = _without_literals(sql).strip().rstrip(";").strip()
-    if ";" in bare:
-        raise ValueError("only one statement is accepted")
-    if not re.match(r"(?is)^(select|with)\b", bare):
-        raise ValueError("only SELECT queries are accepted")
-    if _WRITE_WORDS.search(bare):
-        raise ValueError("the query may only read")
-    return spark.sql(sql, args=args or {})
-
-
-def health_counts(warehouse: Warehouse, models: Models) -> dict[str, int | None]:
+    gateway, session = spark.sparkContext._gateway, spark._jsparkSession
+    try:
+        parsed = session.sessionState().sqlParser().parsePlan(sql)
+    except Exception as error:
+        raise ValueError("not a single valid query") from error
+    for node in _nodes(parsed):
+        if any(is_instance_of(gateway, node, _LOGICAL + kind)
+               for kind in ("Command", "ParsedStatement")):
+            raise ValueError("the query may only read")
+    if _REFLECTIVE.search(parsed.toString()) or _REFLECTIVE.search(
+            re.sub(r"'(?:[^'\\]|\\.|'')*'", "", sql)):
+        raise ValueError("functions that call Java methods are refused")
+    answer = spark.sql(sql, args=args or {})
+    plan = answer._jdf.queryExecution().analyzed()
+    inner = plan.subqueriesAll()
+    for tree in [plan, *(inner.apply(i) for i in range(inner.size()))]:
+        leaves = tree.collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            kind = leaf.getClass().getSimpleName()
+            if kind == "LogicalRelation" and leaf.catalogTable().isDefined():
+                if leaf.catalogTable().get().identifier().database().get() == "gold":
+                    continue
+            elif kind in ("OneRowRelation", "OneRowRelation$", "LocalRelation", "CTERelationRef"):
+                continue
+            raise ValueError("only tables of the gold namespace can be read")
+    return answer
+
+
+def health_counts(warehouse: Warehouse, today=None,
+                  published: bool = False) -> dict[str, int | None]:
+    """Rows per layer, None where a table cannot be read.
+
+    With ``published`` the Gold counts are those of the stored tables, so a table
+    that was never written shows as unreadable; otherwise they are built from Bronze.
+    """
+    models = Models(lambda name: warehouse.bronze(name, required=True), today=today)
+    gold = warehouse.gold if published else models.get
     return {
-        "raw_tmdb_movies": quality.count_or_none(lambda: warehouse.bronze("raw_tmdb_movies")),
+        "raw_tmdb_movies": quality.count_or_none(
+            lambda: warehouse.bronze("raw_tmdb_movies", required=True)),
         "stg_movies": quality.count_or_none(lambda: models.stg_movies),
-        "fact_title_performance": quality.count_or_none(lambda: models.fact_title_performance),
-        "mart_hype_vs_revenue": quality.count_or_none(lambda: models.mart_hype_vs_revenue),
+        "fact_title_performance": quality.count_or_none(lambda: gold("fact_title_performance")),
+        "mart_hype_vs_revenue": quality.count_or_none(lambda: gold("mart_hype_vs_revenue")),
     }
 
 

@@ -43,6 +43,13 @@ def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, bool]
     return sorted(found)
 
 
+def complete_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders directly below ``folder`` whose write has finished."""
+    fs, hpath = _fs(spark, folder)
+    below = [s.getPath().toString() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [path for path in below if path_exists(spark, path + "/_SUCCESS")]
+
+
 def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest complete snapshot, or None when there is none."""
     complete = [path for _, path, done in _versions(spark, table_dir) if done]

@@ -1,11 +1,10 @@
 """Producer streams: social posts and encyclopedia edits published as buzz events.
 
 Each reads its feed as a stream, applies the same matching as the batch
-producers and publishes matched events as buzz-topic records.  The title
+producers and publishes matched events on the buzz topic, where the landing reads them.  The title
 lookup (watchlist or catalog) is taken once when the stream starts.  Every
-micro-batch writes its records and its scanned/matched counts into folders
-named after the batch id with overwrite, so replays after a restart never
-repeat a record.
+micro-batch is one publish named after its feed and batch id, and writes its
+scanned and matched counts beside, so replays after a restart never repeat a record.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators import buzz
 from marquee.sources import records as rec
+from marquee.sources.schemas import STREAM_RECORDS
 from marquee.streaming.landing import batch_folder
-from marquee.streaming.transport import read_topic
+from marquee.streaming.transport import publish, read_topic, read_topic_batch
 
 
 def _start(stream: DataFrame, each, checkpoint: str, drain: bool) -> StreamingQuery:
@@ -30,9 +30,9 @@ def _start(stream: DataFrame, each, checkpoint: str, drain: bool) -> StreamingQu
     return query
 
 
-def _write_outputs(records: DataFrame, scanned: DataFrame, matched: int | None,
+def _write_outputs(records: DataFrame, scanned: DataFrame, matched: int | None, feed: str,
                    out_dir: str, counts_dir: str, batch_id: int) -> None:
-    records.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+    publish(records, out_dir, rec.BUZZ_TOPIC, run=f"{feed}-{batch_id:09d}")
     (scanned.agg(F.count(F.lit(1)).alias("scanned"))
      .withColumn("matched", F.lit(matched).cast("bigint"))
      .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -52,7 +52,7 @@ def social_buzz_stream(spark: SparkSession, topic_dir: str, stg_movies: DataFram
         try:
             mentions = buzz.match_mentions(rec.social_posts(batch), watchlist).cache()
             out = buzz.buzz_records(mentions=mentions)
-            _write_outputs(out, rec.post_messages(batch), mentions.count(), out_dir,
+            _write_outputs(out, rec.post_messages(batch), mentions.count(), "social", out_dir,
                            counts_dir, batch_id)
             mentions.unpersist()
         finally:
@@ -74,8 +74,8 @@ def wiki_buzz_stream(spark: SparkSession, topic_dir: str, stg_movies: DataFrame,
         try:
             events = buzz.wiki_edit_events(batch, stg_movies, catalog=catalog).cache()
             out = buzz.buzz_records(wiki_events=events)
-            _write_outputs(out, rec.wiki_changes(batch), events.count(), out_dir, counts_dir,
-                           batch_id)
+            _write_outputs(out, rec.wiki_changes(batch), events.count(), "wiki", out_dir,
+                           counts_dir, batch_id)
             events.unpersist()
         finally:
             batch.unpersist()
@@ -84,4 +84,8 @@ def wiki_buzz_stream(spark: SparkSession, topic_dir: str, stg_movies: DataFrame,
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").parquet(out_dir)
+    """Keys and values published on a topic folder so far, as text."""
+    records = read_topic_batch(spark, out_dir)
+    if records is None:
+        records = spark.createDataFrame([], STREAM_RECORDS)
+    return records.select(F.col("key").cast("string"), F.col("value").cast("string"))

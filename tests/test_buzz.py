@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 
 from pyspark.sql import functions as F
 
@@ -13,11 +12,6 @@ from marquee.sources import records as rec
 from marquee.sources.schemas import STREAM_RECORDS
 from marquee.sources.tables import Source
 
-KEYWORDS = re.compile(
-    r"\b(movie|movies|film|films|cinema|theater|theatre|trailer|sequel|prequel|premiere|"
-    r"screening|box ?office|rewatch|rewatched|rewatching|watched|watching|streaming|oscar|"
-    r"oscars|filmmaker)\b", re.IGNORECASE)
-
 
 def _records(spark, topic, values):
     rows = [(topic, 0, i, None, None if v is None else v.encode(), None)
@@ -57,36 +51,24 @@ def test_multi_word_title_beats_single_word(spark):
     assert [(r["author"], r["title"]) for r in got] == [("did:a", "Quiet Nebula")]
 
 
-def _brute_match(posts, watch):
-    """The matching rules, one post at a time with Python regular expressions."""
-    def pattern(ts):
-        ts = sorted(ts, key=lambda t: (-len(t), t))
-        return re.compile(r"\b(" + "|".join(re.escape(t) for t in ts) + r")\b",
-                          re.IGNORECASE) if ts else None
-    lookup = {w["title_lower"]: w for w in watch}
-    multi = pattern([t for t, w in lookup.items() if w["multi_word"]])
-    single = pattern([t for t, w in lookup.items() if not w["multi_word"]])
-    out = []
-    for p in posts:
-        if not KEYWORDS.search(p["text"]):
-            continue
-        hit = (multi.search(p["text"]) if multi else None) or (
-            single.search(p["text"]) if single else None)
-        if hit:
-            w = lookup[hit.group(1).lower()]
-            out.append((w["tmdb_id"], w["title"], p["text"][:280], p["did"]))
-    return sorted(out)
-
-
-def test_match_mentions_equals_brute_force(spark):
-    for scale in ("sf0.01", "odd"):
-        src = Source(spark, data_dir(scale))
-        posts = rec.social_posts(rec.of_topic(src("stream_records"), rec.SOCIAL_TOPIC))
-        watch = buzz.title_watchlist(silver.stg_movies(src("raw_tmdb_movies")))
-        expected = _brute_match(posts.collect(), watch.collect())
-        got = sorted((r["tmdb_id"], r["title"], r["text"], r["author"])
-                     for r in buzz.match_mentions(posts, watch).collect())
-        assert got == expected
+def test_match_mentions_picks_one_title(spark):
+    # Made-up titles and posts for the test.
+    watch = _watch(spark, ["Zorblat", "Quiet Nebula", "Quiet Nebula Rising", "Élan", "Qo (5)"])
+    posts = {
+        "a quiet nebula RISING film": "Quiet Nebula Rising",
+        "zorblat then quiet nebula, a movie": "Quiet Nebula",
+        "ÉLAN before zorblat: watched": "Élan",
+        "zorblats and quiet nebulae, films": None,
+        "Zorblat is on": None,
+        "box office of zorblat": "Zorblat",
+        "trailer qo (5)": None,
+        "trailer qo (5)x": "Qo (5)",
+    }
+    rows = spark.createDataFrame([(text, text, "t") for text in posts] * 2,
+                                 "did string, text string, created_at string")
+    got = [(r["author"], r["title"]) for r in buzz.match_mentions(rows, watch).collect()]
+    assert sorted(got) == sorted([(p, t) for p, t in posts.items() if t] * 2)
+    assert buzz.match_mentions(rows, watch.limit(0)).collect() == []
 
 
 def test_watchlist_keeps_distinctive_titles(spark):

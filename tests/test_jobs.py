@@ -11,7 +11,7 @@ from compare import diff_rows
 from conftest import data_dir
 from marquee.operators import lifecycle
 from marquee.plans import jobs
-from marquee.plans.warehouse import Warehouse
+from marquee.plans.warehouse import Warehouse, health_counts, rebuild_models
 from marquee.sources.tables import Source
 
 TODAY = "2026-01-20"
@@ -83,3 +83,70 @@ def test_lifecycle_refresh_shows_synced_films(spark, scratch):
     jobs.refresh_lifecycle(wh, src("landed_responses"), src("stream_records"), now, now, TODAY,
                            "r1")
     assert wh.bronze("raw_cdc_film_lifecycle").count() == rows
+
+
+def _stop_at(monkeypatch, owner, name, after):
+    """Makes ``owner.name`` fail, before or after doing its work, until undone."""
+    real = getattr(owner, name)
+
+    def stopped(*args, **kwargs):
+        if after:
+            real(*args, **kwargs)
+        raise KeyboardInterrupt(name)
+
+    monkeypatch.setattr(owner, name, stopped)
+
+
+def _rows(table):
+    return table.drop("ingested_at", "kafka_offset", "kafka_partition", "change_id").collect()
+
+
+def test_stopped_refreshes_lose_and_repeat_nothing(spark, scratch, monkeypatch):
+    """Each job stops between two steps and starts again on a later day."""
+    import pytest
+
+    folder = data_dir("sf0.001")
+    src = Source(spark, folder)
+    at, later = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+
+    def lifecycle_job(wh, clock):
+        jobs.refresh_lifecycle(wh, src("landed_responses"), src("stream_records"), at, clock,
+                               TODAY, "r1")
+
+    def buzz_job(wh, clock):
+        jobs.refresh_buzz(wh, src("landed_responses"), src("stream_records"),
+                          src("sentiment_lexicon"), clock, at, TODAY, "r1")
+
+    for job, table, stops in (
+            (lifecycle_job, "raw_cdc_film_lifecycle",
+             [(jobs.transport, "publish", True), (Warehouse, "replace_state", True),
+              (jobs.landing, "land_change_stream", True)]),
+            (buzz_job, "raw_buzz_events",
+             [(jobs.transport, "seed_topic", True), (jobs.transport, "publish", True)])):
+        whole = Warehouse(spark, os.path.join(scratch, f"{table}-whole"), seed_dir=folder)
+        job(whole, at)
+        expected = _rows(whole.bronze(table))
+        for number, (owner, name, after) in enumerate(stops):
+            wh = Warehouse(spark, os.path.join(scratch, f"{table}-{number}"), seed_dir=folder)
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                _stop_at(patch, owner, name, after)
+                job(wh, at)
+            job(wh, later)
+            assert not diff_rows(_rows(wh.bronze(table)), expected), name
+        assert whole.gold("mart_buzz_vs_critics" if job is buzz_job else
+                          "mart_film_lifecycle_current") is not None
+
+
+def test_rebuilding_one_model_reads_the_others_as_they_stand(spark, scratch):
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), seed_dir=folder)
+    rebuild_models(wh, TODAY)
+    films = sum(r["film_count"] for r in wh.gold("mart_roi_by_decade").collect())
+    wh.replace_bronze("raw_tmdb_movies", wh.bronze("raw_tmdb_movies").limit(5))
+    rebuild_models(wh, TODAY, only=["mart_roi_by_decade"])
+    assert sum(r["film_count"] for r in wh.gold("mart_roi_by_decade").collect()) == films
+
+
+def test_health_of_missing_tables_is_failed(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), seed_dir=scratch)
+    assert set(health_counts(wh, TODAY).values()) == {None}

@@ -35,6 +35,11 @@ def test_publish_layers_counts_and_repeat(spark, scratch):
     "WITH x AS (SELECT 1) INSERT INTO gold.dim_titles SELECT * FROM x",
     "SELECT 1; DROP TABLE gold.dim_titles",
     "CREATE TABLE t AS SELECT 1",
+    "SELECT java_method('java.lang.System', 'lineSeparator')",
+    "SELECT `reflect`('java.lang.System', 'lineSeparator')",
+    "SELECT * FROM bronze.raw_tmdb_movies",
+    "SELECT (SELECT max(x.tmdb_id) FROM bronze.raw_tmdb_movies x) AS m",
+    "SHOW TABLES",
 ])
 def test_query_guard_refuses_writes(spark, sql):
     with pytest.raises(ValueError):
@@ -43,6 +48,15 @@ def test_query_guard_refuses_writes(spark, sql):
 
 def test_query_guard_ignores_words_inside_literals(spark):
     assert query_gold(spark, "SELECT 'drop table' AS s").collect()[0]["s"] == "drop table"
+    answer = query_gold(spark, "WITH x AS (SELECT replace('a;b', ';', :to) AS s) SELECT * FROM x",
+                        {"to": "-"})
+    assert answer.collect()[0]["s"] == "a-b"
+
+
+def test_query_guard_refuses_files(spark):
+    path = os.path.join(data_dir("sf0.001"), "raw_tmdb_movies.parquet")
+    with pytest.raises(ValueError):
+        query_gold(spark, f"SELECT * FROM parquet.`{path}`")
 
 
 def test_rebuild_skips_models_built_on_a_failed_check(spark, scratch):
