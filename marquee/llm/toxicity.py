@@ -30,6 +30,8 @@ STEMS = (4, 5)
 # Least log odds of each level of evidence; below the first there is none.
 LEVELS = (1.5, 3.0, 4.5)
 STRONG = 2
+# Share of toxic documents that evidence stands in; a few copies of one text reach less.
+MIN_SHARE = 0.03
 # Starting values: weight of the toxic state at each level, entering it, staying in it.
 START = np.array([-4.0, -1.0, 1.0, 3.0, -2.0, 1.0])
 
@@ -185,7 +187,8 @@ def fit_toxicity(labelled: DataFrame, sample: int = 10_000, chains: int = 400) -
         return ToxicityModel({}, tuple(START))
     odds = (F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1))
             - F.log((F.col("clean") + 0.5) / (totals["clean"] + 1)))
-    strong = counts.where((F.col("feature") != "") & (F.col("toxic") >= 4)
+    common = max(4, MIN_SHARE * totals["toxic"])
+    strong = counts.where((F.col("feature") != "") & (F.col("toxic") >= common)
                           & (odds >= LEVELS[0])).select("feature", odds.alias("odds"))
     evidence = {row["feature"]: sum(row["odds"] >= least for least in LEVELS)
                 for row in strong.collect()}
