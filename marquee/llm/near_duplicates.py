@@ -25,17 +25,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import SLICE, WordHashes, saved, text_column, window_hashes
+from marquee.llm.texts import SLICE, WordHashes, saved, window_hashes
 
 WORDS = 5
 PERCENT = 75
-BLOCK_ENTRIES = 2_000_000
+# Text behind one block of n-grams: about two million of them.
+BLOCK_BYTES = 14_000_000
 CHUNK_ENTRIES, CHUNK_ROWS = 2_000_000, 60_000
 
+LISTS = (pa.list_(pa.int64()), pa.list_(pa.int32()))
+FOUND = ["doc_id", "n_shingles", "key", "ngrams", "held"]
+TILES = pa.schema([
+    ("block", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary()), ("ngrams", pa.binary()),
+    *((name, pa.list_(pa.int64())) for name in ("doc_ids", "sizes", "sets"))])
+
 
 def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of each five words; of all words when there are fewer."""
@@ -48,21 +57,12 @@ def set_key(own: np.ndarray) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(own.tobytes()), "little", signed=True)
 
 
-def _start():
-    hashes = WordHashes()
-
-    def judge(text: str | None) -> tuple:
-        own = shingles(text, hashes)
-        return len(own), set_key(own) if len(own) else None
-
-    return lambda texts: [judge(text) for text in texts]
-
-
-set_names = text_column(_start, {"n_shingles": "bigint", "key": "bigint"})
-
-
 def matrix_tiles(docs: DataFrame, block_bits: int) -> DataFrame:
-    """The matrix in tiles: a few thousand documents by one of 2^``block_bits`` blocks."""
+    """The matrix in tiles: a few thousand documents by one of 2^``block_bits`` blocks.
+
+    Rows with a negative block hold no tile but the documents of one stretch of
+    input with the size and name of each one's set, so texts are cut only once.
+    """
 
     def cut(keys: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         entries = np.concatenate(sets)
@@ -72,56 +72,85 @@ def matrix_tiles(docs: DataFrame, block_bits: int) -> DataFrame:
         blocks = (entries >> np.uint64(63 - block_bits) >> np.uint64(1)).astype(np.int64)
         short = (entries >> np.uint64(32 - block_bits)).astype("<u4")
         names = np.array(keys, "<i8")
-        present, starts = np.unique(blocks, return_index=True)
-        tiles = {"block": present.tolist(), "keys": [], "owners": [], "ngrams": []}
+        starts = np.append(0, np.flatnonzero(np.diff(blocks)) + 1)
+        tiles = {"block": blocks[starts].tolist(), "keys": [], "owners": [], "ngrams": []}
         for start, end in zip(starts, [*starts[1:], len(entries)]):
             used, own = np.unique(owners[start:end], return_inverse=True)
             tiles["keys"].append(names[used].tobytes())
             tiles["owners"].append(own.astype("<u2").tobytes())
             tiles["ngrams"].append(short[start:end].tobytes())
-        return pa.RecordBatch.from_pydict(tiles)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(tiles[field.name], field.type) if field.name in tiles
+             else pa.nulls(len(starts), field.type) for field in TILES], schema=TILES)
+
+    def names_row(group: int, documents: list[tuple]) -> pa.RecordBatch:
+        held = dict(zip(("doc_ids", "sizes", "sets"), map(list, zip(*documents))))
+        held["block"] = -1 - group % (1 << block_bits)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([held.get(field.name)], field.type) for field in TILES], schema=TILES)
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, found, size = WordHashes(), {}, 0
+        hashes, found, size, documents = WordHashes(), {}, 0, []
+        group = TaskContext.get().partitionId()
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE):
-                for text in batch["text"].slice(first, SLICE).to_pylist():
+                part = batch.slice(first, SLICE)
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
                     own = shingles(text, hashes)
-                    if len(own) and (key := set_key(own)) not in found:
+                    key = set_key(own) if len(own) else None
+                    documents.append((doc_id, len(own), key))
+                    if key is not None and key not in found:
                         found[key] = own
                         size += len(own)
                     if size >= CHUNK_ENTRIES or len(found) >= CHUNK_ROWS:
                         yield cut(list(found), list(found.values()))
                         found, size = {}, 0
+                    if len(documents) >= CHUNK_ROWS:
+                        yield names_row(group, documents)
+                        documents, group = [], group + 1
         if found:
             yield cut(list(found), list(found.values()))
+        if documents:
+            yield names_row(group, documents)
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(
-        tile, "block bigint, keys binary, owners binary, ngrams binary")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        tile, "block bigint, keys binary, owners binary, ngrams binary, "
+        "doc_ids array<bigint>, sizes array<bigint>, sets array<bigint>")
 
 
 def shared_ngrams(tiles: pa.Table) -> pa.Table:
-    """For each row of one block, its n-grams that other rows hold too, and in how many."""
+    """For each row of one block, its n-grams that other rows hold too, and in how many.
+
+    A negative block gives its documents instead, without n-grams.
+    """
     block = tiles["block"][0].as_py()
+    if block < 0:
+        columns = [pc.list_flatten(tiles[name]) for name in ("doc_ids", "sizes", "sets")]
+        return pa.table([*columns, *(pa.nulls(len(columns[0]), kind) for kind in LISTS)], names=FOUND)
     keys = [np.frombuffer(each, "<i8") for each in tiles["keys"].to_pylist()]
     owners = [np.frombuffer(each, "<u2") for each in tiles["owners"].to_pylist()]
     names, place = np.unique(np.concatenate(keys), return_inverse=True)
     bases = np.cumsum([0, *map(len, keys)])
     rows = np.concatenate([place[base:][own] for base, own in zip(bases, owners)])
     ngrams = np.frombuffer(b"".join(tiles["ngrams"].to_pylist()), "<u4").astype(np.uint64)
-    entries = np.unique(ngrams << np.uint64(32) | rows.astype(np.uint64))
-    ngrams, rows = entries >> np.uint64(32), (entries & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    _, group, held = np.unique(ngrams, return_inverse=True, return_counts=True)
-    held = held[group]
-    several = held > 1
-    ngrams, rows, held = ngrams[several].astype(np.int64), rows[several], held[several]
+    entries = np.sort(ngrams << np.uint64(32) | rows.astype(np.uint64))
+    entries = entries[np.append(True, entries[1:] != entries[:-1])]
+    ngrams = entries >> np.uint64(32)
+    starts = np.append(0, np.flatnonzero(ngrams[1:] != ngrams[:-1]) + 1)
+    held = np.diff(starts, append=len(ngrams))
+    several = np.repeat(held > 1, held)
+    held = np.repeat(held[held > 1], held[held > 1])
+    ngrams = ngrams[several].astype(np.int64)
+    rows = (entries[several] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     order = np.argsort(rows, kind="stable")
-    present, starts = np.unique(rows[order], return_index=True)
-    offsets = np.append(starts, len(order)).astype(np.int32)
+    present = np.bincount(rows, minlength=len(names))
+    offsets = np.append(0, np.cumsum(present[present > 0])).astype(np.int32)
     ids = ngrams[order] + (block << 32)
-    return pa.table({
-        "key": names[present], "ngrams": pa.ListArray.from_arrays(offsets, ids),
-        "held": pa.ListArray.from_arrays(offsets, held[order].astype(np.int32))})
+    own = names[present > 0]
+    return pa.table([
+        pa.nulls(len(own), pa.int64()), pa.nulls(len(own), pa.int64()), pa.array(own),
+        pa.ListArray.from_arrays(offsets, ids),
+        pa.ListArray.from_arrays(offsets, held[order].astype(np.int32))], names=FOUND)
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -212,17 +241,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     compared without case.  A document without words has no shingles and forms a
     group of its own; rows that repeat an id are documents of their own.
     """
-    named = docs.select(F.col("doc_id").cast("bigint"), set_names("text").alias("set"))
-    names = saved(spark, named.select("doc_id", "set.n_shingles", "set.key"), "shingle-sets")
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    block_bits = (size // BLOCK_BYTES).bit_length()
+    found = saved(spark, matrix_tiles(docs, block_bits).groupBy("block").applyInArrow(
+        shared_ngrams, "doc_id bigint, n_shingles bigint, key bigint, ngrams array<bigint>, "
+        "held array<int>"), "shared-ngrams")
+    names = found.where(F.col("n_shingles").isNotNull()).select("doc_id", "n_shingles", "key")
+    shared = found.where(F.col("ngrams").isNotNull()).select("key", "ngrams", "held")
     sizes = names.where(F.col("key").isNotNull()).groupBy("key").agg(F.max("n_shingles").alias("n"))
-    entries = sizes.agg(F.sum("n")).first()[0] or 0
-    block_bits = max(0, (entries // BLOCK_ENTRIES).bit_length())
-    shared = saved(spark, matrix_tiles(docs, block_bits).groupBy("block").applyInArrow(
-        shared_ngrams, "key bigint, ngrams array<bigint>, held array<int>"), "shared-ngrams")
 
     enough = -F.floor(-F.col("n") * PERCENT / 100)
-    found = F.flatten(F.collect_list(F.arrays_zip("held", "ngrams")))
-    able = (shared.groupBy("key").agg(found.alias("found")).join(sizes, "key")
+    gathered = F.flatten(F.collect_list(F.arrays_zip("held", "ngrams")))
+    able = (shared.groupBy("key").agg(gathered.alias("found")).join(sizes, "key")
             .withColumn("kept", F.size("found")).where(F.col("kept") >= enough)
             .withColumn("ordered", F.array_sort("found")))
     rows = saved(spark, able.select(
