@@ -110,7 +110,7 @@ class _Scorer:
             part = pieces[first:first + self.limit]
             if len(self.rows) + len(part) > self.limit:
                 self.rows.clear()
-            for piece in set(part) - self.rows.keys():
+            for piece in [piece for piece in set(part) if piece not in self.rows]:
                 row = self.rows[piece] = len(self.rows)
                 self.scores[row] = sum(map(self._word, LETTERS.findall(piece.lower())))
             rows = np.fromiter(map(self.rows.__getitem__, part), np.int64, len(part))
