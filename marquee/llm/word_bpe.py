@@ -122,7 +122,7 @@ class WordBpe:
         chunks = set().union(*split)
         if len(self.chunk_ids) > self.cached_words:
             self.chunk_ids = {c: self.chunk_ids[c] for c in chunks if c in self.chunk_ids}
-        self.chunk_ids.update((c, self._chunk(c)) for c in chunks - self.chunk_ids.keys())
+        self.chunk_ids.update((c, self._chunk(c)) for c in chunks if c not in self.chunk_ids)
         return [b"".join(map(self.chunk_ids.__getitem__, each)) for each in split]
 
     def decode(self, ids: list[int]) -> str:
