@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ class WordBpe:
         model = spec["model"]
         vocabulary, end = model["vocab"], model["end_of_word_suffix"]
         special = {each["content"]: each["id"] for each in spec["added_tokens"]}
-        self.symbols = {i: symbol for symbol, i in (vocabulary | special).items()}
+        named = {i: symbol for symbol, i in (vocabulary | special).items()}
+        self.symbols = pa.array([named.get(i) for i in range(max(named) + 1)], pa.string())
         self.inner = [vocabulary[symbol] for symbol in byte_symbols()]
         self.final = [vocabulary[symbol + end] for symbol in byte_symbols()]
         self.ranks: dict[tuple[int, int], int] = {}
@@ -125,8 +127,12 @@ class WordBpe:
         self.chunk_ids.update((c, self._chunk(c)) for c in chunks if c not in self.chunk_ids)
         return [b"".join(map(self.chunk_ids.__getitem__, each)) for each in split]
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.symbols.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Each list's symbols joined by single spaces; null lists give empty texts."""
+        symbols = self.symbols.take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum([0, *sizes], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, symbols), " ")
 
 
 @lru_cache(maxsize=2)
@@ -158,6 +164,7 @@ def decoder(path: str) -> Callable[[Column], Column]:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(path)
         for batch in batches:
-            yield pa.array([bpe.decode(ids.as_py() or []) for ids in batch], pa.string())
+            texts = [bpe.decode(batch.slice(first, SLICE)) for first in range(0, len(batch), SLICE)]
+            yield pa.concat_arrays([pa.array([], pa.string()), *texts])
 
     return decode
