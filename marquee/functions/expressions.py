@@ -7,6 +7,8 @@ generation; none is a Python UDF.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -140,3 +142,38 @@ def ranked_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Colum
 def pct(part: ColumnOrName, whole: ColumnOrName, digits: int = 1) -> Column:
     """100 x part / whole rounded; NULL when whole is 0 or NULL."""
     return rnd(F.try_divide(F.lit(100.0) * col(part), col(whole)), digits)
+
+
+def exact_medians(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys`` and the exact median of ``value`` (``__median``), ignoring NULLs.
+
+    Values are counted first, and the counts summed over bands of about half a
+    percent in width; only the band or two holding the middle are looked at value
+    by value, so no task holds all values of a group.  Without ``keys`` there is
+    always one row.
+    """
+    v = F.col("__v")
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*keys, F.col(value).cast("double").alias("__v"))
+              .agg(F.count(F.lit(1)).alias("__n"))
+              .withColumn("__band", F.floor(F.signum(v) * F.log1p(F.abs(v)) * 200)))
+    whole = Window.partitionBy(*keys)
+    bands = (counts.groupBy(*keys, "__band").agg(F.sum("__n").alias("__in_band"))
+             .withColumn("__before", F.sum("__in_band").over(whole.orderBy("__band"))
+                         - F.col("__in_band"))
+             .withColumn("__all", F.sum("__in_band").over(whole)))
+    # Places of the two middle values, counted from 0; the same one for odd counts.
+    low, high = F.floor((F.col("__all") - 1) / 2), F.floor(F.col("__all") / 2)
+    middle = bands.where((F.col("__before") <= high)
+                         & (F.col("__before") + F.col("__in_band") > low))
+    same = [F.col(f"c.{name}").eqNullSafe(F.col(f"m.{name}")) for name in [*keys, "__band"]]
+    within = Window.partitionBy(*keys, "__band").orderBy("__v")
+    placed = (counts.alias("c").join(F.broadcast(middle.alias("m")), reduce(and_, same))
+              .select("c.*", "__before", "__all")
+              .withColumn("__end", F.col("__before") + F.sum("__n").over(within)))
+
+    def holds(place: Column) -> Column:
+        return ((F.col("__end") > place) & (F.col("__end") - F.col("__n") <= place)).cast("int")
+
+    return placed.groupBy(*keys).agg(
+        F.sum(v * (holds(low) + holds(high)) / 2).alias("__median"))

@@ -14,7 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.expressions import pct, ranked, ranked_per_group, rnd, rounded_mean
+from marquee.functions.expressions import (
+    exact_medians,
+    pct,
+    ranked,
+    ranked_per_group,
+    rnd,
+    rounded_mean,
+)
 
 
 def headline_metrics(titles: DataFrame) -> DataFrame:
@@ -27,10 +34,11 @@ def headline_metrics(titles: DataFrame) -> DataFrame:
 
 def roi_summary(fact: DataFrame) -> DataFrame:
     """Catalog-wide mean and exact median ROI and profitable share."""
-    return fact.agg(rounded_mean("roi_ratio", 2).alias("avg_roi"),
-                    rnd(F.median("roi_ratio"), 2).alias("median_roi"),
-                    pct(F.count_if(F.col("is_profitable")), F.count("roi_ratio"))
-                    .alias("profitable_pct"))
+    summary = fact.agg(rounded_mean("roi_ratio", 2).alias("avg_roi"),
+                       pct(F.count_if(F.col("is_profitable")), F.count("roi_ratio"))
+                       .alias("profitable_pct"))
+    return summary.crossJoin(exact_medians(fact, "roi_ratio")).select(
+        "avg_roi", rnd("__median", 2).alias("median_roi"), "profitable_pct")
 
 
 def top_roi_films(films: DataFrame, limit: int = 10) -> DataFrame:

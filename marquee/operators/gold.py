@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.expressions import (
     date_key,
+    exact_medians,
     latest_per_key,
     pct,
     rnd,
@@ -157,15 +158,13 @@ def _roi_decade_aggs(median: Column) -> list[Column]:
 
 
 def mart_roi_by_decade(films_df: DataFrame) -> DataFrame:
-    """Per release decade: counts, mean and exact median ROI, money, profitable share.
-
-    The exact median is Spark's ``median`` (a percentile aggregate that is
-    partially aggregated as a value -> count map before the shuffle), so its
-    memory grows with the distinct ROI values of a decade, not its rows.
-    """
-    return (films_df.groupBy("release_decade")
-            .agg(*_roi_decade_aggs(F.median("roi_ratio")))
-            .orderBy("release_decade"))
+    """Per release decade: counts, mean and exact median ROI, money, profitable share."""
+    medians = exact_medians(films_df.select(F.col("release_decade").alias("__decade"), "roi_ratio"),
+                            "roi_ratio", ["__decade"])
+    decades = films_df.groupBy("release_decade").agg(*_roi_decade_aggs(F.lit(None)))
+    columns = [rnd("__median", 2).alias(c) if c == "median_roi" else c for c in decades.columns]
+    return (decades.join(medians, F.col("release_decade").eqNullSafe(F.col("__decade")), "left")
+            .select(*columns).orderBy("release_decade"))
 
 
 def approx_roi_by_decade(films_df: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -182,8 +181,12 @@ def mart_hype_vs_revenue(films_df: DataFrame) -> DataFrame:
     The medians are one global row, broadcast to every task of the base.
     """
     base = films_df.filter(F.col("trailer_views").isNotNull() & F.col("roi_ratio").isNotNull())
-    medians = base.agg(F.median("trailer_views").alias("__med_views"),
-                       F.median("roi_ratio").alias("__med_roi"))
+    measures = base.select(F.explode(F.create_map(
+        F.lit("views"), F.col("trailer_views").cast("double"),
+        F.lit("roi"), F.col("roi_ratio"))).alias("measure", "value"))
+    medians = exact_medians(measures, "value", ["measure"]).agg(
+        F.max(F.when(F.col("measure") == "views", F.col("__median"))).alias("__med_views"),
+        F.max(F.when(F.col("measure") == "roi", F.col("__median"))).alias("__med_roi"))
     high_views = F.col("trailer_views") >= F.col("__med_views")
     high_roi = F.col("roi_ratio") >= F.col("__med_roi")
     label = (F.when(high_views & ~high_roi, "Overhyped")
@@ -238,14 +241,15 @@ def mart_film_buzz(stg_buzz_df: DataFrame, dim_titles_df: DataFrame) -> DataFram
 
 
 def approx_film_buzz(stg_buzz_df: DataFrame, dim_titles_df: DataFrame,
-                     rsd: float = 0.01) -> DataFrame:
-    """As ``mart_film_buzz`` with a HyperLogLog++ distinct-author estimate.
+                     precision: int = 13) -> DataFrame:
+    """As ``mart_film_buzz`` with a sketched estimate of distinct authors.
 
-    A fixed-size sketch per group replaces the exact distinct count; at
-    ``rsd`` = 1% the estimate stays well inside a 5% relative error.
+    The sketch lists its values while a film has few authors and never grows
+    beyond 2^``precision`` cells; 13 keeps the estimate well inside 5% of the count.
     """
+    authors = F.hll_sketch_estimate(F.hll_sketch_agg("author", precision))
     per_film = stg_buzz_df.groupBy("tmdb_id", "title").agg(
-        *_film_buzz_aggs(F.approx_count_distinct("author", rsd)))
+        *_film_buzz_aggs(F.coalesce(authors, F.lit(0).cast("bigint"))))
     return (_with_title_facts(per_film, dim_titles_df)
             .orderBy(F.col("buzz_events").desc(), F.col("last_event_ts").desc_nulls_last()))
 
