@@ -5,11 +5,14 @@
     python -m marquee refresh-lifecycle --tables DIR --warehouse DIR [--at TS] [--run-tag TAG]
     python -m marquee rebuild          --tables DIR --warehouse DIR [--only MODEL ...]
     python -m marquee publish          --tables DIR --warehouse DIR
+    python -m marquee health           --tables DIR --warehouse DIR
     python -m marquee query NAME       --tables DIR [--limit N]
 
 ``--tables`` is the folder of landed and Bronze tables (``<table>.parquet``);
 ``--warehouse`` is where Bronze snapshots, Gold tables, topics and
-checkpoints live.  Clocks default to the current time.
+checkpoints live.  Clocks default to the current time.  ``health`` and
+``refresh-catalog`` print layer health and source freshness, and exit with 1
+when a layer is empty or cannot be read.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark.sql import DataFrame
+
+from marquee.operators import quality
 from marquee.plans import (
     buzz_queries,
     catalog_queries,
@@ -26,7 +32,13 @@ from marquee.plans import (
     lifecycle_queries,
     newsletter_queries,
 )
-from marquee.plans.warehouse import Warehouse, publish_layers, rebuild_models
+from marquee.plans.warehouse import (
+    Warehouse,
+    freshness_inputs,
+    health_counts,
+    publish_layers,
+    rebuild_models,
+)
 from marquee.session import build_session
 from marquee.sources.tables import Source
 
@@ -40,10 +52,18 @@ def _time(text: str | None) -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def _report(health: DataFrame, freshness: DataFrame) -> int:
+    """Prints both reports; 1 when a layer is unhealthy, else 0."""
+    freshness.show(truncate=False)
+    health.show(truncate=False)
+    return 0 if all(row["status"] == "ok" for row in health.collect()) else 1
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marquee")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("refresh-catalog", "refresh-buzz", "refresh-lifecycle", "rebuild", "publish"):
+    for name in ("refresh-catalog", "refresh-buzz", "refresh-lifecycle", "rebuild", "publish",
+                 "health"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True)
         p.add_argument("--warehouse", required=True)
@@ -72,10 +92,15 @@ def main(argv: list[str] | None = None) -> int:
     today = dt.date.today()
     if args.command == "refresh-catalog":
         at = _time(args.loaded_at)
-        health, _, _ = jobs.refresh_catalog(warehouse, src("landed_responses"), at,
-                                            args.batch_id or f"batch-{at:%Y%m%d%H%M%S}", today)
-        health.show(truncate=False)
-        return 0 if all(r["healthy"] for r in health.collect()) else 1
+        health, checks, freshness = jobs.refresh_catalog(
+            warehouse, src("landed_responses"), at,
+            args.batch_id or f"batch-{at:%Y%m%d%H%M%S}", today)
+        checks.where("status <> 'pass'").show(50, truncate=False)
+        return _report(health, freshness)
+    if args.command == "health":
+        return _report(
+            quality.layer_health(spark, health_counts(warehouse, today, published=True)),
+            quality.source_freshness(spark, freshness_inputs(warehouse)))
     if args.command == "refresh-buzz":
         at = _time(args.at)
         jobs.refresh_buzz(warehouse, src("landed_responses"), src("stream_records"),

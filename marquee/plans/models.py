@@ -121,6 +121,7 @@ class Models:
         """From now on ``name`` reads the stored table, here and in models built later."""
         self.overrides[name] = built
         self.__dict__[name] = built
+        self.__dict__.pop("films", None)
 
     @cached_property
     def fact_title_performance(self) -> DataFrame:
@@ -159,13 +160,3 @@ class Models:
     def mart_lifecycle_changes(self) -> DataFrame:
         return self._given("mart_lifecycle_changes",
                            lambda: gold.mart_lifecycle_changes(self.stg_film_lifecycle))
-
-    # ---------------------------------------------------------------- helpers
-    def persist_shared(self) -> None:
-        """Keeps the models several Gold models read, for a full build."""
-        self.stg_movies.persist()
-        self.films.persist()
-
-    def unpersist_shared(self) -> None:
-        self.films.unpersist()
-        self.stg_movies.unpersist()

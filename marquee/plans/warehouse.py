@@ -4,6 +4,7 @@ Layout under ``root``:
 
 ``bronze/<table>/v=NNNNNN``   upserted Bronze tables, one complete snapshot each;
 ``bronze/<table>/landed``     rows appended by the stream landings, by ingest day;
+``silver/<model>/v=NNNNNN``   Silver models as last built, behind catalog views;
 ``gold/<table>/v=NNNNNN``     Gold tables, replaced by writing a new snapshot;
 ``state/<table>/v=NNNNNN``    operational tables (films in release, subscribers);
 ``topics/<topic>``            transport records (one Parquet file per publish);
@@ -127,6 +128,15 @@ class Warehouse:
         if path is not None:
             self._point_table(f"bronze.{name}", path)
 
+    def publish_silver(self, name: str, df: DataFrame) -> DataFrame:
+        """Writes a new snapshot of a Silver model, then turns its catalog view to it.
+
+        The view outlives the session and shows the model as last built.
+        """
+        path = storage.write_version(df, f"{self.root}/silver/{name}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW silver.{name} AS SELECT * FROM parquet.`{path}`")
+        return self.spark.read.parquet(path)
+
     def publish_gold(self, name: str, df: DataFrame) -> DataFrame:
         """Writes a new snapshot of a Gold table, then repoints the catalog table."""
         path = storage.write_version(df, self.gold_dir(name))
@@ -174,8 +184,6 @@ def rebuild_models(warehouse: Warehouse, today=None, only: list[str] | None = No
                 if existing is not None:
                     overrides[name] = existing
     models = warehouse.models(today, overrides)
-    if only is None:
-        models.persist_shared()
     failed: set[str] = set()
     results: list[tuple] = []
     for name in targets:
@@ -184,12 +192,8 @@ def rebuild_models(warehouse: Warehouse, today=None, only: list[str] | None = No
             failed.add(name)
             results.extend((c.model, c.check_name, c.column_name, None, "skip") for c in checks)
             continue
-        df = models.get(name)
-        if name in SILVER_MODELS:
-            df.createOrReplaceTempView(name)
-        else:
-            built = warehouse.publish_gold(name, df)
-            models.store(name, built)
+        publish = warehouse.publish_silver if name in SILVER_MODELS else warehouse.publish_gold
+        models.store(name, publish(name, models.get(name)))
         if checks:
             rows = quality.run_checks(checks, models.get).collect()
             for r in rows:
@@ -198,8 +202,6 @@ def rebuild_models(warehouse: Warehouse, today=None, only: list[str] | None = No
                                 status))
                 if r["failures"]:
                     failed.add(name)
-    if only is None:
-        models.unpersist_shared()
     return spark.createDataFrame(results, quality.RESULT_SCHEMA + ", status string")
 
 
@@ -215,17 +217,13 @@ def publish_layers(warehouse: Warehouse, today=None) -> DataFrame:
     for name in sorted({t for inputs in BRONZE_INPUTS.values() for t in inputs}):
         warehouse.register_bronze(name)
     models = warehouse.models(today)
-    models.persist_shared()
     rows = []
     for name in SILVER_MODELS:
-        df = models.get(name)
-        df.createOrReplaceTempView(name)
-        rows.append(("silver", name, "view", df.count()))
+        models.store(name, warehouse.publish_silver(name, models.get(name)))
+        rows.append(("silver", name, "view", models.get(name).count()))
     for name in GOLD_MODELS:
-        built = warehouse.publish_gold(name, models.get(name))
-        models.store(name, built)
-        rows.append(("gold", name, "table", built.count()))
-    models.unpersist_shared()
+        models.store(name, warehouse.publish_gold(name, models.get(name)))
+        rows.append(("gold", name, "table", models.get(name).count()))
     return spark.createDataFrame(rows, "layer string, name string, kind string, row_count bigint")
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from marquee.__main__ import main
 from marquee.operators import quality
 from marquee.plans.models import Models
 from marquee.plans.warehouse import Warehouse, publish_layers, query_gold, rebuild_models
@@ -25,6 +26,9 @@ def test_publish_layers_counts_and_repeat(spark, scratch):
     assert first == second and len(first) == 15
     assert spark.table("gold.mart_roi_by_decade").count() == first[("gold", "mart_roi_by_decade")]
     assert {r.name for r in spark.catalog.listDatabases()} >= {"bronze", "silver", "gold"}
+    other = spark.newSession()
+    assert other.table("silver.stg_movies").count() == first[("silver", "stg_movies")]
+    assert main(["health", "--tables", folder, "--warehouse", wh.root]) == 0
     answer = query_gold(spark, "SELECT count(*) AS n FROM gold.dim_titles WHERE release_year >= :y",
                         {"y": 2000}).collect()[0]["n"]
     assert answer == m.dim_titles.filter(F.col("release_year") >= 2000).count()
