@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from marquee.llm import (
     language,
@@ -31,10 +34,18 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """crc32 of each list of ids as little-endian 32-bit integers."""
+    return pa.array([zlib.crc32(own.values.to_numpy()) for own in ids], pa.int64())
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of every document stands in sequences of 2048 tokens."""
-    return packing.pack_documents(spark, corpus_table(spark, folder, "documents"),
-                                  tokenizer_file("byte_bpe_50k.json"))
+    """Where each piece of every document stands in sequences of 2048 tokens, with its ids' digest."""
+    packed = packing.pack_documents(spark, corpus_table(spark, folder, "documents"),
+                                    tokenizer_file("byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length",
+                         ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,15 +3,16 @@
 Best fit over counts: only the histogram of piece lengths is planned, at most
 one entry per length up to the sequence length, however many documents there
 are.  The plan says which ranks of each length stand in which sequences;
-pieces then find their place by their rank within their length.
+pieces then find their place by their rank within their length.  Ranking moves
+only keys and lengths; the token ids join their places at the end.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from marquee.llm.texts import SLICE, saved
 from marquee.llm.tokens import ID_BYTES, as_bytes, byte_tokenizer
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-                    ("length", pa.int64()), ("ids_crc32", pa.int64())])
+                    ("length", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
 
 class Slots(NamedTuple):
@@ -84,7 +85,11 @@ def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
                      end_id: int) -> DataFrame:
-    """One row per piece of each document, ids closed by ``end_id``; null text is empty."""
+    """One row per piece of each document with its token ids; null text is empty.
+
+    ``end_id`` closes each document.  ``piece_id`` tells all rows apart, but only
+    once the result is written: another run may number them differently.
+    """
     ending = as_bytes([end_id])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,24 +98,29 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
             for first in range(0, batch.num_rows, SLICE):
                 part = batch.slice(first, SLICE)
                 texts = [text or "" for text in part["text"].to_pylist()]
-                rows = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(texts)):
-                    ids += ending
-                    for number, (start, length) in enumerate(cut(len(ids) // ID_BYTES, capacity)):
-                        own = ids[start * ID_BYTES:(start + length) * ID_BYTES]
-                        rows.append((doc_id, number, start, length, zlib.crc32(own)))
+                rows, encoded = [], tokenizer.encode(texts)
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
+                    for number, (start, length) in enumerate(
+                            cut(len(ids) // ID_BYTES + 1, capacity)):
+                        rows.append((doc_id, number, start, length))
+                columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), PIECES.types)]
+                # Pieces follow each other as their ids do, so their lengths cut the joined ids.
+                joined = np.frombuffer(ending.join([*encoded, b""]), "<i4")
+                ends = np.cumsum([0, *(length for *_, length in rows)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, kind) for values, kind in zip(zip(*rows), PIECES.types)],
-                    schema=PIECES)
+                    [*columns, pa.ListArray.from_arrays(ends, joined)], schema=PIECES)
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        pieces, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+        pieces, "doc_id bigint, piece int, start bigint, length bigint, ids array<int>",
+    ).withColumn("piece_id", F.monotonically_increasing_id())
 
 
 def pack(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` up to ``capacity``.
 
-    ``pieces`` must read the same on every run (a table, not a computation).
+    ``pieces`` must read the same on every run (a table, not a computation) and
+    have a ``piece_id`` of its own in each row, which the result leaves out.
+    Only ids and lengths are ranked; the other columns join their places after.
     Ranks within a length are counted per salt, then shifted by the counts of
     the salts before, so a length that a third of all pieces share is spread
     over many tasks.  Which of several pieces of one length takes which slot
@@ -119,13 +129,13 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFrame:
     counts = {row["length"]: row["n"] for row in
               pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     salts = 256 + sum(counts.values()) // 100_000
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"),
-                                              F.lit(salts)))
+    salted = pieces.select("piece_id", "length",
+                           F.pmod(F.xxhash64("piece_id"), F.lit(salts)).alias("salt"))
     before = Window.partitionBy("length").orderBy("salt").rowsBetween(
         Window.unboundedPreceding, -1)
     shifts = salted.groupBy("length", "salt").agg(F.count("*").alias("n")).select(
         "length", "salt", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
-    within = Window.partitionBy("length", "salt").orderBy("doc_id", "piece")
+    within = Window.partitionBy("length", "salt").orderBy("piece_id")
     ranked = (salted.withColumn("rank", F.row_number().over(within) - 1)
               .join(shifts, ["length", "salt"])
               .withColumn("rank", F.col("rank") + F.col("shift")))
@@ -135,22 +145,24 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFrame:
         "slot_length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, "
         "per_sequence bigint, slot_offset bigint")
     within_slots = F.col("rank") - F.col("first_rank")
-    return ranked.join(
+    places = ranked.join(
         F.broadcast(plan),
         (F.col("length") == F.col("slot_length"))
         & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")),
     ).select(
-        *pieces.columns,
+        "piece_id",
         (F.col("first_sequence")
          + F.floor(within_slots / F.col("per_sequence"))).alias("sequence_id"),
         (F.col("slot_offset")
          + within_slots % F.col("per_sequence") * F.col("length")).alias("offset"))
+    return pieces.join(places, "piece_id").drop("piece_id")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
                    capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Places every document's tokens in sequences of at most ``capacity`` ids.
 
+    Each row holds a piece's ``ids``, which fill sequence ``sequence_id`` from ``offset``.
     Needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty
     text is a document of its end id alone; repeated rows are documents of
     their own.  Longer documents are cut, with the short piece first.

@@ -9,8 +9,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.llm import packing, token_files, word_bpe
+import corpus_pipeline
+from marquee.llm import corpus_queries, packing, token_files, word_bpe
 from marquee.llm.tokens import ByteTokenizer
 
 
@@ -74,13 +76,34 @@ def test_every_document_is_packed_whole(spark, documents, byte_file, odd_texts):
     for doc_id, text in enumerate(odd_texts):
         ids, start = reference.encode(text or "", add_special_tokens=False).ids + [0], 0
         for number, row in enumerate(sorted(pieces[doc_id], key=lambda r: r.piece)):
-            own = np.array(ids[start:start + row.length], "<u4").tobytes()
-            assert (row.piece, row.start, row.ids_crc32) == (number, start, zlib.crc32(own))
+            assert (row.piece, row.start, row.ids) == (number, start, ids[start:start + row.length])
             assert number == 0 or row.length == 64
             start += row.length
         assert start == len(ids) and (len(ids) > 64) == (len(pieces[doc_id]) > 1)
 
 
+def test_packed_sequences_hold_the_documents_tokens(spark, documents, byte_file, odd_texts, tmp_path):
+    """Repeated and missing document ids included."""
+    docs = documents(odd_texts).withColumn("doc_id", F.expr("nullif(doc_id % 50, 0)"))
+    expected = sorted(library(byte_file).encode(text or "", add_special_tokens=False).ids + [0]
+                      for text in odd_texts)
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    sequences, whole = defaultdict(list), []
+    for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset == len(sequences[row.sequence_id])
+        sequences[row.sequence_id] += row.ids
+        if row.start == 0 and row.length < 2048:
+            whole.append(row.ids)
+    assert max(map(len, sequences.values())) <= 2048
+    assert sum(map(len, sequences.values())) == sum(map(len, expected))
+    assert [ids for ids in expected if len(ids) < 2048] == sorted(
+        ids for ids in whole if ids[-1] == 0)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    digests = corpus_queries.packed_documents(spark, str(tmp_path)).select("ids_crc32").collect()
+    assert sorted(row.ids_crc32 for row in digests) == sorted(
+        zlib.crc32(np.array(row.ids, "<u4").tobytes()) for row in rows)
+
+
 def test_packing_an_empty_table(spark, documents, byte_file):
     assert packing.pack_documents(spark, documents([]), byte_file).collect() == []
 
