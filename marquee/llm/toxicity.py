@@ -1,9 +1,11 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Only documents carry labels, so tokens are labelled first: a word or word stem
-that stands far more often in toxic than in clean documents is evidence, and
-evidence inside toxic documents labels its tokens.  A two-state chain trained on
-those labels weighs each token's evidence together with its neighbours'.
+that stands far more often in toxic than in clean documents, and too often for
+chance, is evidence, however rare it is.  How much must speak against chance is
+chosen by cross-validation.  Evidence inside toxic documents labels its tokens,
+and a two-state chain trained on those labels weighs each token's evidence
+together with its neighbours'.
 
 Most tokens carry no evidence and share one potential.  A run of them is a power
 of one 2 x 2 matrix, so forward-backward visits only the tokens with evidence
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -23,15 +25,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import balanced_sample, text_column
+from marquee.llm.texts import (
+    WordHashes,
+    balanced_sample,
+    saved,
+    text_column,
+    window_hashes,
+)
 
 LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
 # Least log odds of each level of evidence; below the first there is none.
 LEVELS = (1.5, 3.0, 4.5)
 STRONG = 2
-# Share of toxic documents that evidence stands in; a few copies of one text reach less.
-MIN_SHARE = 0.03
+# Likelihood ratios (2 ln) against chance that evidence may have to reach; 11 is about 1 in 1,000.
+SIGNIFICANCE = (11, 15, 20, 25, 35, 50, 80)
+FOLDS = 4
+COPY_WORDS = 5
 # Starting values: weight of the toxic state at each level, entering it, staying in it.
 START = np.array([-4.0, -1.0, 1.0, 3.0, -2.0, 1.0])
 
@@ -158,6 +168,69 @@ def fit_weights(sequences: list[tuple], rounds: int = 25) -> np.ndarray:
     return weights
 
 
+def copy_marks():
+    """Smallest and largest hash of a text's word sequences, which its near copies mostly share."""
+    hashes = WordHashes()
+
+    def marks(text: str) -> tuple[int, int]:
+        codes = hashes.of(text.lower().encode().split())
+        found = window_hashes(codes, min(COPY_WORDS, len(codes))).view(np.int64)
+        return int(found.min()), int(found.max())
+
+    return lambda texts: [marks(text) for text in texts]
+
+
+def without_copies(labelled: DataFrame) -> DataFrame:
+    """One row per label of texts that are copies of each other, with a ``fold``.
+
+    Words of a text that was copied often would otherwise look like evidence.
+    """
+    marks = text_column(copy_marks, {"low": "bigint", "high": "bigint"})
+    return (labelled.select("doc_id", "text", "toxic", marks("text").alias("marks"))
+            .groupBy("toxic", "marks.low", "marks.high")
+            .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
+            .select("doc_id", "text", "toxic",
+                    F.pmod(F.xxhash64("low"), F.lit(FOLDS)).cast("int").alias("fold")))
+
+
+def against_chance(toxic: Column, clean: Column, toxic_share: float) -> Column:
+    """Likelihood ratio (2 ln) of these counts to a word that ignores the label."""
+
+    def part(count, share):
+        return F.when(count > 0, count * F.log(count / ((toxic + clean) * share))).otherwise(0.0)
+
+    return 2 * (part(toxic, toxic_share) + part(clean, 1 - toxic_share))
+
+
+def best_significance(rows: DataFrame, evidence: list[list[dict[str, int]]],
+                      totals: dict[bool, int]) -> int:
+    """Index of the significance with the fewest mistakes on texts it was not learned from.
+
+    ``evidence`` holds, for each fold, what the other folds teach at each
+    significance.  A clean text with strong evidence is a mistake, and so is a
+    toxic one without.  Both labels weigh the same; of equals the first is taken.
+    """
+
+    strong = [[{feature for feature, level in each.items() if level >= STRONG} for each in fold]
+              for fold in evidence]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wrong = np.zeros(len(SIGNIFICANCE))
+        for batch in batches:
+            for text, toxic, fold in zip(*(batch[name].to_pylist()
+                                           for name in ("text", "toxic", "fold"))):
+                own = set().union(*map(features, set(text.split())))
+                for i, known in enumerate(strong[fold]):
+                    wrong[i] += (known.isdisjoint(own) == bool(toxic)) / totals[bool(toxic)]
+        yield pa.RecordBatch.from_pydict({"i": pa.array(range(len(wrong)), pa.int32()),
+                                          "wrong": pa.array(wrong)})
+
+    wrong = rows.select("text", "toxic", "fold").mapInArrow(judge, "i int, wrong double")
+    found = {row["i"]: row["wrong"] for row in
+             wrong.groupBy("i").agg(F.sum("wrong").alias("wrong")).collect()}
+    return min(found, key=lambda i: (round(found[i], 9), i))
+
+
 def fit_toxicity(labelled: DataFrame, sample: int = 10_000, chains: int = 400) -> ToxicityModel:
     """Learns from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
@@ -165,33 +238,46 @@ def fit_toxicity(labelled: DataFrame, sample: int = 10_000, chains: int = 400) -
     chain's weights from about ``chains`` of those.  Null texts and labels teach
     nothing; without examples of both labels there is no evidence at all.
     """
-    rows = balanced_sample(labelled.where(F.col("text").isNotNull()), "toxic", sample)
+    sample_rows = balanced_sample(labelled.where(F.col("text").isNotNull()), "toxic", sample)
+    rows = saved(labelled.sparkSession, without_copies(sample_rows), "toxicity")
+    sizes = Counter()
+    for row in rows.groupBy("fold", "toxic").count().collect():
+        sizes[row["fold"], bool(row["toxic"])] += row["count"]
+    totals = {label: sum(sizes[fold, label] for fold in range(FOLDS)) for label in (False, True)}
+    if not all(totals.values()):
+        return ToxicityModel({}, tuple(START))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, clean = Counter(), Counter()
+        counts = defaultdict(Counter)
         for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                found = set().union(*map(features, set(text.split())))
-                (toxic if label else clean).update([*found, ""])
-        words = list(toxic.keys() | clean.keys())
-        yield pa.RecordBatch.from_pydict({
-            "feature": pa.array(words, pa.string()),
-            "toxic": pa.array([toxic[word] for word in words], pa.int64()),
-            "clean": pa.array([clean[word] for word in words], pa.int64())})
-
-    counts = (rows.select("text", "toxic")
-              .mapInArrow(count, "feature string, toxic bigint, clean bigint")
-              .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    totals = counts.where(F.col("feature") == "").first()
-    if not totals or not totals["toxic"] or not totals["clean"]:
-        return ToxicityModel({}, tuple(START))
-    odds = (F.log((F.col("toxic") + 0.5) / (totals["toxic"] + 1))
-            - F.log((F.col("clean") + 0.5) / (totals["clean"] + 1)))
-    common = max(4, MIN_SHARE * totals["toxic"])
-    strong = counts.where((F.col("feature") != "") & (F.col("toxic") >= common)
-                          & (odds >= LEVELS[0])).select("feature", odds.alias("odds"))
-    evidence = {row["feature"]: sum(row["odds"] >= least for least in LEVELS)
-                for row in strong.collect()}
+            for text, label, fold in zip(*(batch[name].to_pylist()
+                                           for name in ("text", "toxic", "fold"))):
+                counts[fold, bool(label)].update(set().union(*map(features, set(text.split()))))
+        for (fold, label), found in counts.items():
+            yield pa.RecordBatch.from_pydict({
+                "feature": pa.array(found.keys(), pa.string()),
+                "part": pa.array([2 * fold + label] * len(found), pa.int32()),
+                "n": pa.array(found.values(), pa.int64())})
+
+    counts = (rows.select("text", "toxic", "fold")
+              .mapInArrow(count, "feature string, part int, n bigint").groupBy("feature")
+              .agg(*(F.sum(F.when(F.col("part") == part, F.col("n")).otherwise(0)).alias(f"n{part}")
+                     for part in range(2 * FOLDS))))
+    # What all folds but one teach, for each fold, and last what all teach.
+    tests = []
+    for left_out in range(FOLDS + 1):
+        folds = [fold for fold in range(FOLDS) if fold != left_out]
+        clean, toxic = (sum(F.col(f"n{2 * fold + label}") for fold in folds) for label in (0, 1))
+        n_clean, n_toxic = (sum(sizes[fold, label] for fold in folds) for label in (False, True))
+        odds = F.log((toxic + 0.5) / (n_toxic + 1)) - F.log((clean + 0.5) / (n_clean + 1))
+        ratio = against_chance(toxic, clean, n_toxic / max(1, n_toxic + n_clean))
+        tests.append(F.when(odds >= LEVELS[0], F.struct(ratio.alias("ratio"), odds.alias("odds"))))
+    candidates = counts.select("feature", F.array(*tests).alias("tests")).where(
+        F.exists("tests", lambda test: test["ratio"] >= SIGNIFICANCE[0])).collect()
+    evidence = [[{row["feature"]: sum(test["odds"] >= level for level in LEVELS)
+                  for row in candidates if (test := row["tests"][part]) and test["ratio"] >= least}
+                 for least in SIGNIFICANCE] for part in range(FOLDS + 1)]
+    evidence = evidence[-1][best_significance(rows, evidence[:-1], totals)]
     levels = EvidenceLevels(evidence)
     sequences = []
     for row in balanced_sample(rows, "toxic", chains).select("text", "toxic").toLocalIterator():
