@@ -1,16 +1,14 @@
-"""Licence notices in documents, found through their rarest words.
+"""Licence notices in documents, found where their mandatory phrases stand.
 
 Document frequencies of all words of the known notices are counted over the
-corpus.  In each document its rarest notice words are looked up in an index of
-word positions in the notices; postings that agree on where a notice would
-start are candidates, and those that match enough of its words and hold its
-mandatory phrase are findings.
+corpus, so that rare words weigh more.  Each place of a notice's mandatory
+phrase is a candidate, whatever other notices the document holds; those that
+match enough of the notice's words are findings.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +34,6 @@ NOTICES = (
     ("bsd", "redistribution and use",
      "redistribution and use in source and binary forms with or without modification are permitted"),
 )
-RAREST = 8
 MIN_COVERAGE = 0.8
 NOTICE_WORDS = tuple(word.encode() for word in
                      sorted({word for _, _, notice in NOTICES for word in notice.split()}))
@@ -80,37 +77,24 @@ class _Notices:
         self.texts = [notice.encode().split() for _, _, notice in NOTICES]
         self.phrases = [phrase.encode().split() for phrase in PHRASES]
         self.required = [phrase.encode().split() for _, phrase, _ in NOTICES]
-        self.postings = defaultdict(list)
-        for number, notice in enumerate(self.texts):
-            for place, word in enumerate(notice):
-                self.postings[word].append((number, place))
+        self.phrase_starts = [phrase_places(notice, phrase)[0]
+                              for notice, phrase in zip(self.texts, self.required)]
 
     def findings(self, words: list[bytes], distinct: set[bytes]) -> dict[str, float]:
         """Best coverage per label of the notices found."""
-        possible = {number for number, phrase in enumerate(self.required)
-                    if distinct.issuperset(phrase)}
-        if not possible:
-            return {}
-        sought = distinct.intersection(
-            word for number in possible for word in self.texts[number])
-        starts = Counter()
-        for word in sorted(sought, key=lambda w: (-self.rarity[w], w))[:RAREST]:
-            for place in phrase_places(words, [word]):
-                for number, within in self.postings[word]:
-                    if number in possible:
-                        starts[number, place - within] += 1
         found: dict[str, float] = {}
-        for (number, start), agreeing in starts.items():
-            notice = self.texts[number]
-            if agreeing < 2:
+        for number, phrase in enumerate(self.required):
+            if not distinct.issuperset(phrase):
                 continue
-            there = words[max(0, start):start + len(notice)]
-            lead = max(0, -start)
+            notice, label = self.texts[number], NOTICES[number][0]
             total = sum(self.rarity[word] for word in notice)
-            matched = sum(self.rarity[a] for a, b in zip(notice[lead:], there) if a == b)
-            if matched >= MIN_COVERAGE * total and phrase_places(there, self.required[number]):
-                label = NOTICES[number][0]
-                found[label] = max(found.get(label, 0.0), matched / total)
+            for place in phrase_places(words, phrase):
+                start = place - self.phrase_starts[number]
+                there = words[max(0, start):start + len(notice)]
+                matched = sum(self.rarity[a] for a, b in zip(notice[max(0, -start):], there)
+                              if a == b)
+                if matched >= MIN_COVERAGE * total:
+                    found[label] = max(found.get(label, 0.0), matched / total)
         return found
 
     def scan(self, text: str | None) -> tuple:
