@@ -17,21 +17,62 @@ from marquee.llm.texts import text_column
 
 # Phrases that give a label wherever their words stand consecutively.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Label, mandatory phrase and wording of public licence notices.
+# Short names of licences as they follow "licensed under" and in SPDX lines.
+SHORT_NAMES = {
+    "apache-2.0": ("apache license version 2 0", "apache license 2 0", "apache 2 0"),
+    "mit": ("mit license", "mit"),
+    "bsd": ("bsd license", "bsd 2 clause", "bsd 3 clause"),
+    "isc": ("isc license", "isc"),
+    "mpl-2.0": ("mozilla public license version 2 0", "mozilla public license 2 0", "mpl 2 0"),
+    "cc0-1.0": ("cc0 1 0",),
+    "cc-by-4.0": ("cc by 4 0", "creative commons attribution 4 0"),
+    "cc-by-nc-4.0": ("cc by nc 4 0", "creative commons attribution noncommercial 4 0"),
+    "cc-by-sa-4.0": ("cc by sa 4 0", "creative commons attribution sharealike 4 0"),
+    **{f"{short}-{version}": (
+        f"gnu {name} version {words}", f"gnu {name} v{words}", f"{short} {words}",
+        f"{short} v{words}", f"{short}v{words.removesuffix(' 0')}")
+       for short, name, version, words in (
+           ("gpl", "general public license", "2.0", "2"),
+           ("gpl", "general public license", "3.0", "3"),
+           ("lgpl", "lesser general public license", "2.1", "2 1"),
+           ("lgpl", "lesser general public license", "3.0", "3"),
+           ("agpl", "affero general public license", "3.0", "3"))},
+}
+GNU_HEADER = ("free software you can redistribute it and or modify it under the terms of the gnu {} "
+              "as published by the free software foundation either version {} of the license")
+# Label, mandatory phrases and wording of public licence notices and of the lines
+# that open the licences' full texts.
 NOTICES = (
-    ("apache-2.0", "apache license", "licensed under the apache license version 2 0"),
-    ("mit", "mit license", "released under the mit license"),
-    ("mit", "hereby granted free of charge",
+    *((label, (name, "under"), f"{verb} under {article}{name}")
+      for label, names in SHORT_NAMES.items() for name in names
+      for verb in ("licensed", "released") for article in ("the ", "")),
+    *((label, (f"license identifier {name}",), f"spdx license identifier {name}")
+      for label, names in SHORT_NAMES.items() for name in names),
+    *((label, (f"gnu {name}", f"version {version} of the license"), GNU_HEADER.format(name, version))
+      for label, name, version in (
+          ("gpl-2.0", "general public license", "2"), ("gpl-3.0", "general public license", "3"),
+          ("lgpl-2.1", "lesser general public license", "2 1"),
+          ("lgpl-3.0", "lesser general public license", "3"),
+          ("agpl-3.0", "affero general public license", "3"))),
+    *((label, (title,), title) for label, title in (
+        ("gpl-2.0", "gnu general public license version 2 june 1991"),
+        ("gpl-3.0", "gnu general public license version 3 29 june 2007"),
+        ("lgpl-2.1", "gnu lesser general public license version 2 1 february 1999"),
+        ("lgpl-3.0", "gnu lesser general public license version 3 29 june 2007"),
+        ("agpl-3.0", "gnu affero general public license version 3 19 november 2007"),
+        ("apache-2.0", "apache license version 2 0 january 2004"),
+        ("mpl-2.0", "mozilla public license version 2 0 1 definitions"),
+        ("cc0-1.0", "cc0 1 0 universal"))),
+    ("mit", ("hereby granted free of charge", "any person obtaining"),
      "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("cc-by-nc-4.0", "cc by nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa-4.0", "cc by sa", "licensed under cc by sa 4 0"),
-    ("gpl-3.0", "general public license",
-     "this work is licensed under the gnu general public license version 3"),
-    ("gpl-2.0", "general public license",
-     "this program is licensed under the gnu general public license version 2"),
-    ("mpl-2.0", "mozilla public license",
+    ("isc", ("for any purpose with or without fee is hereby granted",),
+     "permission to use copy modify and or distribute this software for any purpose with or "
+     "without fee is hereby granted"),
+    ("mpl-2.0", ("mozilla public license",),
      "subject to the terms of the mozilla public license version 2 0"),
-    ("bsd", "redistribution and use",
+    ("mpl-2.0", ("mozilla public license", "v 2 0"),
+     "subject to the terms of the mozilla public license v 2 0"),
+    ("bsd", ("redistribution and use",),
      "redistribution and use in source and binary forms with or without modification are permitted"),
 )
 MIN_COVERAGE = 0.8
@@ -61,9 +102,9 @@ def notice_word_counts(docs: DataFrame) -> dict[bytes, int]:
     """In how many documents each notice word stands; at most one row per word."""
 
     def start():
-        known = set(NOTICE_WORDS)
-        return lambda texts: [([NOTICE_WORDS.index(word) for word in known.intersection(
-            words_of(text))],) for text in texts]
+        numbers = {word: number for number, word in enumerate(NOTICE_WORDS)}
+        return lambda texts: [([numbers[word] for word in numbers.keys() & set(words_of(text))],)
+                              for text in texts]
 
     present = text_column(start, {"words": "array<int>"})
     counts = (docs.select(present("text").alias("found"))
@@ -71,30 +112,51 @@ def notice_word_counts(docs: DataFrame) -> dict[bytes, int]:
     return {NOTICE_WORDS[row["word"]]: row["count"] for row in counts.collect()}
 
 
+def common_weight(notice: list[bytes], there: list[bytes], weights: dict[bytes, float]) -> float:
+    """Largest weight of notice words that stand in ``there`` in the same order.
+
+    Added, missing and changed words cost only themselves.
+    """
+    best = [0.0] * (len(there) + 1)
+    for word in notice:
+        weight, diagonal = weights[word], 0.0
+        for i, other in enumerate(there, 1):
+            above = best[i]
+            best[i] = diagonal + weight if word == other else max(above, best[i - 1])
+            diagonal = above
+    return best[-1]
+
+
 class _Notices:
     def __init__(self, frequency: dict[bytes, int]):
         self.rarity = {word: 1 / math.log2(2 + frequency.get(word, 0)) for word in NOTICE_WORDS}
         self.texts = [notice.encode().split() for _, _, notice in NOTICES]
         self.phrases = [phrase.encode().split() for phrase in PHRASES]
-        self.required = [phrase.encode().split() for _, phrase, _ in NOTICES]
-        self.phrase_starts = [phrase_places(notice, phrase)[0]
-                              for notice, phrase in zip(self.texts, self.required)]
+        self.required = [[phrase.encode().split() for phrase in phrases]
+                         for _, phrases, _ in NOTICES]
+        self.phrase_starts = [phrase_places(notice, phrases[0])[0]
+                              for notice, phrases in zip(self.texts, self.required)]
 
     def findings(self, words: list[bytes], distinct: set[bytes]) -> dict[str, float]:
         """Best coverage per label of the notices found."""
         found: dict[str, float] = {}
-        for number, phrase in enumerate(self.required):
-            if not distinct.issuperset(phrase):
+        for number, phrases in enumerate(self.required):
+            if not all(map(distinct.issuperset, phrases)):
                 continue
             notice, label = self.texts[number], NOTICES[number][0]
-            total = sum(self.rarity[word] for word in notice)
-            for place in phrase_places(words, phrase):
+            total, spare = sum(self.rarity[word] for word in notice), len(notice) // 4
+            for place in phrase_places(words, phrases[0]):
+                if found.get(label) == 1:
+                    break
                 start = place - self.phrase_starts[number]
                 there = words[max(0, start):start + len(notice)]
-                matched = sum(self.rarity[a] for a, b in zip(notice[max(0, -start):], there)
-                              if a == b)
+                if there != notice:
+                    there = words[max(0, start - spare):start + len(notice) + spare]
+                    if not all(phrase_places(there, phrase) for phrase in phrases[1:]):
+                        continue
+                matched = total if there == notice else common_weight(notice, there, self.rarity)
                 if matched >= MIN_COVERAGE * total:
-                    found[label] = max(found.get(label, 0.0), matched / total)
+                    found[label] = max(found.get(label, 0.0), min(1.0, matched / total))
         return found
 
     def scan(self, text: str | None) -> tuple:
