@@ -51,6 +51,15 @@ def test_multi_word_title_beats_single_word(spark):
     assert [(r["author"], r["title"]) for r in got] == [("did:a", "Quiet Nebula")]
 
 
+def test_titles_with_combining_marks_are_found(spark):
+    # Made-up title and post for the test; the accent is a character of its own.
+    title = "A\u0302me Zorblat"
+    posts = spark.createDataFrame([("did:a", f"the film {title} again", "t")],
+                                  "did string, text string, created_at string")
+    got = buzz.match_mentions(posts, _watch(spark, [title])).collect()
+    assert [r["title"] for r in got] == [title]
+
+
 def test_match_mentions_picks_one_title(spark):
     # Made-up titles and posts for the test.
     watch = _watch(spark, ["Zorblat", "Quiet Nebula", "Quiet Nebula Rising", "Élan", "Qo (5)"])
