@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller wrote itself and no longer reads."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, bool]]:
     fs, hpath = _fs(spark, table_dir)
     if not fs.exists(hpath):
