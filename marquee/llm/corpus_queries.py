@@ -6,16 +6,19 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from marquee.llm import (
+    clustering,
+    fill_in_middle,
     language,
     licenses,
     near_duplicates,
     neighbours,
     packing,
+    personal_data,
     repetition,
     token_files,
     toxicity,
@@ -116,3 +119,31 @@ def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(word_bpe.decoder(path)("ids"), 256).alias("decoded_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was rearranged for infilling, with digests of both texts."""
+    docs = corpus_table(spark, folder, "documents")
+    return fill_in_middle.fill_in_middle(spark, docs, with_output=False).drop("output")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(spark, corpus_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+            ":", span["kind"], span["start"], span["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(usual, lambda span: span["kind"] == kind)).cast("bigint")
+
+    usual = F.filter("spans", lambda span: ~span["learned"])
+    counts = [number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(usual), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among eight, after ten rounds."""
+    return clustering.cluster_vectors(spark, corpus_table(spark, folder, "embeddings"))

@@ -23,6 +23,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
     "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary(),
     "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 
