@@ -25,6 +25,8 @@ PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 # Shares in percent: texts that stay plain, and changed texts that start with the suffix.
 PLAIN_SHARE, SUFFIX_FIRST_SHARE = 10, 20
 PIECE_CHARS = 1 << 16
+# Text that one task puts together; a task sorts its pieces in memory or spills them.
+TASK_BYTES = 32_000_000
 
 
 class Cut(NamedTuple):
@@ -133,9 +135,10 @@ def fill_in_middle(spark: SparkSession, docs: DataFrame, with_output: bool = Tru
     are in code points and null for plain texts.  A null text is an empty one,
     a null id draws a cut of its own, and equal rows give equal results.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).rdd
-    ordered = rows.mapPartitions(keyed_pieces).repartitionAndSortWithinPartitions(
-        rows.getNumPartitions() or 1, spread)
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ordered = rows.rdd.mapPartitions(keyed_pieces).repartitionAndSortWithinPartitions(
+        size // TASK_BYTES + 1, spread)
     return spark.createDataFrame(
         ordered.mapPartitions(assembled(with_output)),
         "doc_id bigint, n bigint, form string, prefix_chars bigint, middle_chars bigint, "
