@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from marquee.llm import (
     clustering,
@@ -37,18 +34,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """crc32 of each list of ids as little-endian 32-bit integers."""
-    return pa.array([zlib.crc32(own.values.to_numpy()) for own in ids], pa.int64())
-
-
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document stands in sequences of 2048 tokens, with its ids' digest."""
     packed = packing.pack_documents(spark, corpus_table(spark, folder, "documents"),
                                     tokenizer_file("byte_bpe_50k.json"))
     return packed.select("doc_id", "piece", "start", "length",
-                         ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+                         "ids_crc32", "sequence_id", "offset")
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +51,10 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
-    docs = corpus_table(spark, folder, "documents")
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(id_remainder("doc_id", 5) == 0, F.lit(False))
     labels = corpus_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels)
     return (docs.select("doc_id", held_out.alias("held_out"),
                         toxicity.toxic_spans(model)("text").alias("found"))
             .select("doc_id", "held_out", "found.score",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from marquee.llm.texts import SLICE, saved
 from marquee.llm.tokens import ID_BYTES, as_bytes, byte_tokenizer
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-                    ("length", pa.int64()), ("ids", pa.list_(pa.int32()))])
+                    ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
 
 class Slots(NamedTuple):
@@ -85,7 +86,7 @@ def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
                      end_id: int) -> DataFrame:
-    """One row per piece of each document with its token ids; null text is empty.
+    """One row per piece of each document with its token ids and their crc32; null text is empty.
 
     ``end_id`` closes each document.  ``piece_id`` tells all rows apart, but only
     once the result is written: another run may number them differently.
@@ -100,18 +101,19 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
                 texts = [text or "" for text in part["text"].to_pylist()]
                 rows, encoded = [], tokenizer.encode(texts)
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
-                    for number, (start, length) in enumerate(
-                            cut(len(ids) // ID_BYTES + 1, capacity)):
-                        rows.append((doc_id, number, start, length))
+                    ids += ending
+                    for number, (start, length) in enumerate(cut(len(ids) // ID_BYTES, capacity)):
+                        digest = crc32(ids[start * ID_BYTES:(start + length) * ID_BYTES])
+                        rows.append((doc_id, number, start, length, digest))
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), PIECES.types)]
                 # Pieces follow each other as their ids do, so their lengths cut the joined ids.
                 joined = np.frombuffer(ending.join([*encoded, b""]), "<i4")
-                ends = np.cumsum([0, *(length for *_, length in rows)], dtype=np.int32)
+                ends = np.cumsum([0, *(row[3] for row in rows)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.ListArray.from_arrays(ends, joined)], schema=PIECES)
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        pieces, "doc_id bigint, piece int, start bigint, length bigint, ids array<int>",
+        pieces, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>",
     ).withColumn("piece_id", F.monotonically_increasing_id())
 
 
@@ -162,7 +164,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
                    capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Places every document's tokens in sequences of at most ``capacity`` ids.
 
-    Each row holds a piece's ``ids``, which fill sequence ``sequence_id`` from ``offset``.
+    Each row holds a piece's ``ids``, which fill sequence ``sequence_id`` from ``offset``,
+    and their ``ids_crc32`` (as little-endian 32-bit integers); a caller that reads only
+    the digest leaves the ids where they were written.
     Needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty
     text is a document of its end id alone; repeated rows are documents of
     their own.  Longer documents are cut, with the short piece first.

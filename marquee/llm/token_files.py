@@ -34,6 +34,7 @@ BLOCK = 256
 WORD_BITS = 64
 PERCENTILE = 0.95
 FILE_IDS = 1 << 22
+FILES_PER_TASK = 4
 SECTIONS = (("doc_ids", "<i8", "docs"), ("doc_null", "u1", "docs"), ("doc_ends", "<u8", "docs"),
             ("minimum", "<u4", "blocks"), ("width", "u1", "blocks"), ("first_word", "<u8", "blocks"),
             ("first_exception", "<u8", "blocks"), ("words", "<u8", "words"),
@@ -218,6 +219,7 @@ def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
                          pa.array(columns[4], ids_type)],
                         names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
-    spread = files.select("path", "start").repartition(F.col("path"))
+    # A number of its own keeps adaptive execution from merging the short list into one task.
+    spread = files.select("path", "start").repartition(files.count() // FILES_PER_TASK + 1, "path")
     return spread.mapInArrow(
         read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids array<bigint>")

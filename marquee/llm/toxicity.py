@@ -231,15 +231,20 @@ def best_significance(rows: DataFrame, evidence: list[list[dict[str, int]]],
     return min(found, key=lambda i: (round(found[i], 9), i))
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 10_000, chains: int = 400) -> ToxicityModel:
-    """Learns from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
-
-    Evidence comes from about ``sample`` documents, half of them toxic, and the
-    chain's weights from about ``chains`` of those.  Null texts and labels teach
-    nothing; without examples of both labels there is no evidence at all.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000,
+                 chains: int = 400) -> ToxicityModel:
+    """Learns from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``: 0 or 1).
+
+    About ``sample`` labels are drawn, half of them toxic, before any text is
+    read; evidence comes from their documents, and the chain's weights from about
+    ``chains`` of those.  Null texts and labels teach nothing; without examples
+    of both labels there is no evidence at all.
     """
-    sample_rows = balanced_sample(labelled.where(F.col("text").isNotNull()), "toxic", sample)
-    rows = saved(labelled.sparkSession, without_copies(sample_rows), "toxicity")
+    drawn = balanced_sample(labels.select("doc_id", "toxic"), "toxic", sample)
+    # The sample's size bounds what is broadcast.
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(
+        F.broadcast(drawn), "doc_id")
+    rows = saved(docs.sparkSession, without_copies(texts), "toxicity")
     sizes = Counter()
     for row in rows.groupBy("fold", "toxic").count().collect():
         sizes[row["fold"], bool(row["toxic"])] += row["count"]
