@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import SLICE, saved
-from marquee.llm.tokens import ID_BYTES, as_bytes, byte_tokenizer
+from marquee.llm.texts import saved
+from marquee.llm.tokens import ID_BYTES, TEXTS, as_bytes, byte_tokenizer
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                     ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))])
@@ -96,8 +96,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_tokenizer(tokenizer_file)
         for batch in batches:
-            for first in range(0, batch.num_rows, SLICE):
-                part = batch.slice(first, SLICE)
+            for first in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(first, TEXTS)
                 texts = [text or "" for text in part["text"].to_pylist()]
                 rows, encoded = [], tokenizer.encode(texts)
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):

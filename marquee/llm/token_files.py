@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.texts import SLICE, saved
-from marquee.llm.tokens import as_bytes, byte_tokenizer
+from marquee.llm.tokens import TEXTS, as_bytes, byte_tokenizer
 from marquee.session import new_run_folder
 
 MAGIC = b"TOKPFOR1"
@@ -171,8 +171,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
                 "path": [f"{folder}/{name}"], "n_ids": pa.array([size], pa.int64())})
 
         for batch in batches:
-            for first in range(0, batch.num_rows, SLICE):
-                part = batch.slice(first, SLICE)
+            for first in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(first, TEXTS)
                 texts = [text or "" for text in part["text"].to_pylist()]
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(texts)):
                     doc_ids.append(doc_id)

@@ -20,6 +20,8 @@ import regex
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
+# Texts to encode in one go: the more, the fewer and larger matrices.
+TEXTS = 1024
 # How a byte-level BPE cuts text before merging: short endings, letters, digits, marks, white space.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
