@@ -197,9 +197,9 @@ def film_buzz_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _stream_folder(spark, "film_buzz_stream")
     models = Models(src, today=_today())
     marts.film_buzz_stream(spark, f"{source_dir.rstrip('/')}/raw_buzz_events.parquet",
-                           src("raw_buzz_sentiment"), models.dim_titles, f"{root}/state",
+                           src("raw_buzz_sentiment"), models.dim_titles, f"{root}/changes",
                            f"{root}/mart", f"{root}/checkpoint")
-    return storage.read_latest(spark, f"{root}/mart").orderBy(
+    return marts.read_film_buzz(spark, f"{root}/mart").orderBy(
         F.col("buzz_events").desc(), F.col("last_event_ts").desc_nulls_last())
 
 
