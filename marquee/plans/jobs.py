@@ -5,7 +5,7 @@ one ``Warehouse``; clocks are arguments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import bronze, buzz, lifecycle, quality, sentiment
@@ -132,9 +132,12 @@ def refresh_lifecycle(warehouse: Warehouse, landed: DataFrame, stream_records: D
     after = lifecycle.sync_latest_run(state, landed, now)
     records = _change_records(lifecycle.snapshot_changes(state, after, now))
     topic_dir = warehouse.topic_dir(rec.CHANGE_TOPIC)
-    transport.seed_topic(stream_records, topic_dir, rec.CHANGE_TOPIC)
-    transport.publish(records, topic_dir, rec.CHANGE_TOPIC, order="__order", run=run_tag,
-                      route=lambda key: F.get_json_object(key, "$.tmdb_id"))
+
+    def film(key: Column) -> Column:
+        return F.get_json_object(key, "$.tmdb_id")
+
+    transport.seed_topic(stream_records, topic_dir, rec.CHANGE_TOPIC, film)
+    transport.publish(records, topic_dir, rec.CHANGE_TOPIC, order="__order", route=film, run=run_tag)
     warehouse.replace_state("film_lifecycle", after)
     landing.land_change_stream(spark, topic_dir, warehouse.landed_dir("raw_cdc_film_lifecycle"),
                                warehouse.checkpoint_dir("land_changes"), ingested_at,

@@ -193,15 +193,18 @@ def rebuild_models(warehouse: Warehouse, today=None, only: list[str] | None = No
             results.extend((c.model, c.check_name, c.column_name, None, "skip") for c in checks)
             continue
         publish = warehouse.publish_silver if name in SILVER_MODELS else warehouse.publish_gold
-        models.store(name, publish(name, models.get(name)))
-        if checks:
-            rows = quality.run_checks(checks, models.get).collect()
-            for r in rows:
-                status = "pass" if r["failures"] == 0 else "fail"
-                results.append((r["model"], r["check_name"], r["column_name"], r["failures"],
-                                status))
-                if r["failures"]:
-                    failed.add(name)
+        observed, counts = quality.observe_checks(models.get(name), checks)
+        models.store(name, publish(name, observed))
+        failures = counts()
+        rest = [check for check in checks if check not in failures]
+        if rest:
+            found = {(r["check_name"], r["column_name"]): r["failures"]
+                     for r in quality.run_checks(rest, models.get).collect()}
+            failures |= {c: found[c.check_name, c.column_name] for c in rest}
+        results.extend((c.model, c.check_name, c.column_name, failures[c],
+                        "fail" if failures[c] else "pass") for c in checks)
+        if any(failures.values()):
+            failed.add(name)
     return spark.createDataFrame(results, quality.RESULT_SCHEMA + ", status string")
 
 

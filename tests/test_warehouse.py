@@ -103,6 +103,23 @@ def test_each_check_kind(spark):
                    "relationships": 1}
 
 
+def test_checks_observed_while_writing_equal_checks_of_the_stored_table(spark, scratch):
+    df = spark.createDataFrame([(1, "a", 5), (None, "zz", 101), (None, "zz", None), (2, "y", -1)],
+                               "k int, v string, n int")
+    checks = [quality.Check("m", "unique", "k"), quality.Check("m", "not_null", "k"),
+              quality.Check("m", "accepted_range", "n", 0, 100),
+              quality.Check("m", "accepted_values", "v", allowed=("a", "b"))]
+    for number, rows in enumerate((df, df.where("v = 'a'"), df.limit(0))):
+        observed, counts = quality.observe_checks(rows, checks)
+        observed.write.parquet(os.path.join(scratch, str(number)))
+        whole = {(r["check_name"], r["column_name"]): r["failures"]
+                 for r in quality.run_checks(checks, {"m": rows}.get).collect()}
+        found = counts()
+        assert all(whole[c.check_name, c.column_name] == n for c, n in found.items())
+        # Distinct strange values and repeated keys need the stored table.
+        assert len(found) == (2 if number == 0 else 3)
+
+
 def test_declared_checks_on_clean_tables(spark):
     m = Models(Source(spark, data_dir("sf0.01")), today="2026-01-01")
     rows = quality.declared_checks(m.get).collect()
