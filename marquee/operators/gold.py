@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.expressions import (
@@ -19,6 +19,7 @@ from marquee.functions.expressions import (
     exact_medians,
     latest_per_key,
     pct,
+    ranked_per_group,
     rnd,
     rounded_mean,
     title_key,
@@ -269,6 +270,62 @@ def mart_buzz_vs_critics(film_buzz_df: DataFrame, films_df: DataFrame,
             .orderBy(F.col("buzz_events").desc()))
 
 
+def shared_audience(stg_buzz_df: DataFrame, min_scored: int = 30, limit: int = 10) -> DataFrame:
+    """For each well-discussed film, the films whose authors overlap most with its own.
+
+    A film counts with ``min_scored`` scored events; its audience is everyone who
+    wrote about it.  Films meet through the people they share, and people who
+    wrote about the same films are counted together.  The pairs of one such set
+    are made film by film in many tasks, so a very active author holds up none.
+    """
+    films = stg_buzz_df.groupBy("tmdb_id").agg(F.count("sentiment_compound").alias("scored")).where(
+        F.col("scored") >= min_scored).select("tmdb_id")
+    members = (stg_buzz_df.where(F.col("author").isNotNull()).select("tmdb_id", "author")
+               .join(films, "tmdb_id", "left_semi").distinct())
+    sizes = members.groupBy("tmdb_id").agg(F.count("*").alias("authors"))
+    sets = (members.groupBy("author").agg(F.sort_array(F.collect_list("tmdb_id")).alias("films"))
+            .where(F.size("films") > 1).groupBy("films").agg(F.count("*").alias("people")))
+    each = sets.select("films", "people", F.posexplode("films").alias("place", "film")).where(
+        F.col("place") < F.size("films") - 1).repartition("film", "place", "films")
+    later = F.slice("films", F.col("place") + 2, F.size("films"))
+    pairs = each.select("film", "people", F.explode(later).alias("other")).groupBy("film", "other").agg(
+        F.sum("people").alias("shared_authors"))
+    both = pairs.unionByName(pairs.select(
+        F.col("other").alias("film"), F.col("film").alias("other"), "shared_authors"))
+    own = sizes.select(F.col("tmdb_id").alias("film"), F.col("authors").alias("own"))
+    others = sizes.select(F.col("tmdb_id").alias("other"), F.col("authors").alias("others"))
+    overlap = F.col("shared_authors") / (F.col("own") + F.col("others") - F.col("shared_authors"))
+    found = both.join(own, "film").join(others, "other").select(
+        F.col("film").alias("tmdb_id"), F.col("other").alias("other_tmdb_id"), "shared_authors",
+        overlap.alias("overlap"))
+    return ranked_per_group(found, ["tmdb_id"], [F.desc("overlap"), F.asc("other_tmdb_id")],
+                            limit).select("tmdb_id", "rank", "other_tmdb_id", "shared_authors", "overlap")
+
+
+def film_run_history(stg_film_lifecycle_df: DataFrame) -> DataFrame:
+    """Each film's time in release as periods of constant status, from its changes.
+
+    A delete, or a change of unknown kind, ends a period; a film that returns
+    starts a new one.  Changes without a source time have no place in it.
+    """
+    order = ["source_ts", "kafka_offset", "change_id"]
+    by_time = Window.partitionBy("tmdb_id").orderBy(*order)
+    showing = F.coalesce(F.col("op_label") != "delete", F.lit(False))
+    steps = stg_film_lifecycle_df.where(F.col("source_ts").isNotNull()).select(
+        "tmdb_id", "title", F.col("after_status").alias("status"), "after_popularity", *order,
+        showing.alias("showing"), F.lead("source_ts").over(by_time).alias("next_ts"))
+    continued = F.coalesce(F.lag("showing").over(by_time), F.lit(False)) & F.lag("status").over(
+        by_time).eqNullSafe(F.col("status"))
+    opened = steps.withColumn("opens", F.col("showing") & ~continued)
+    numbered = opened.withColumn("period", F.count_if("opens").over(by_time.rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    last = F.struct(*order)
+    return numbered.where("showing").groupBy("tmdb_id", "period").agg(
+        F.max_by("title", last).alias("title"), F.max_by("status", last).alias("status"),
+        F.min("source_ts").alias("started_at"), F.max_by("next_ts", last).alias("ended_at"),
+        F.count("*").alias("changes"), F.max("after_popularity").alias("peak_popularity"))
+
+
 def mart_film_lifecycle_current(stg_film_lifecycle_df: DataFrame,
                                 dim_titles_df: DataFrame) -> DataFrame:
     """Current state of each film in release from its deciding change.

@@ -85,6 +85,17 @@ def buzz_vs_critics(spark: SparkSession, source_dir: str) -> DataFrame:
     return models(spark, source_dir).mart_buzz_vs_critics
 
 
+def shared_audience(spark: SparkSession, source_dir: str, min_scored: int = 30,
+                    limit: int = 10) -> DataFrame:
+    """People who discussed this film also discussed those."""
+    return gold.shared_audience(models(spark, source_dir).buzz_events, min_scored, limit)
+
+
+def film_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each film's statuses in release began and ended."""
+    return gold.film_run_history(models(spark, source_dir).stg_film_lifecycle)
+
+
 def film_lifecycle_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return models(spark, source_dir).mart_film_lifecycle_current
 
