@@ -18,10 +18,22 @@ from marquee.llm.repetition import repetition
 from marquee.llm.texts import saved
 
 
+# Share of the evidence that the predicted language must have.
+MIN_LANGUAGE_SHARE = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that are in no language: null texts and texts without a letter."""
-    found = language_of(fit_languages(docs.select("doc_id", "text", "lang")))
-    return docs.where(found("text")["lang_pred"] != UNKNOWN)
+    """Drops documents that are in no language the labelled ones teach, or in none clearly.
+
+    Null texts and texts without a letter go too.  A missing ``lang`` is filled
+    with the prediction.  Without any labelled document, all texts with letters stay.
+    """
+    model = fit_languages(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("__found", language_of(model)("text")).where(
+        (F.col("__found.lang_pred") != UNKNOWN) & (F.col("__found.score") >= MIN_LANGUAGE_SHARE))
+    return found.withColumn("lang", F.coalesce("lang", "__found.lang_pred")).drop("__found")
 
 
 def keep_varied_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,13 +42,14 @@ def keep_varied_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates.
+    """Keeps one document of each group of near duplicates, the first in the table.
 
-    Rows that repeat an id stay or go together.
+    Rows are told apart by a number of their own, so repeated ids make no difference.
     """
-    groups = near_duplicates(spark, docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    numbered = saved(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(spark, numbered.select(F.col("__row").alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("__row"))
+    return numbered.join(kept, "__row", "left_semi").drop("__row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
