@@ -42,14 +42,19 @@ def keep_varied_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, the first in the table.
+    """Keeps one document of each group of near duplicates, whichever it is.
 
-    Rows are told apart by a number of their own, so repeated ids make no difference.
+    Rows are named by a hash of their id and text, so different texts under one id
+    are documents of their own; of rows equal in both, one stays.
     """
-    numbered = saved(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(spark, numbered.select(F.col("__row").alias("doc_id"), "text"))
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("__row"))
-    return numbered.join(kept, "__row", "left_semi").drop("__row")
+    named = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(spark, named.select(F.col("__row").alias("doc_id"), "text"))
+    kept = saved(spark, groups.where(F.col("doc_id") == F.col("component_id")).select(
+        F.col("doc_id").alias("__row")), "kept")
+    found = named.join(kept, "__row", "left_semi")
+    if not kept.groupBy("__row").count().where(F.col("count") > 1).isEmpty():
+        found = found.dropDuplicates(["__row"])
+    return found.drop("__row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
