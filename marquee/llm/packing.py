@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import saved
+from marquee.llm.texts import SLICE, saved
 from marquee.llm.tokens import ID_BYTES, TEXTS, as_bytes, byte_tokenizer
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
@@ -109,8 +109,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
                 # Pieces follow each other as their ids do, so their lengths cut the joined ids.
                 joined = np.frombuffer(ending.join([*encoded, b""]), "<i4")
                 ends = np.cumsum([0, *(row[3] for row in rows)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
+                found = pa.RecordBatch.from_arrays(
                     [*columns, pa.ListArray.from_arrays(ends, joined)], schema=PIECES)
+                for start in range(0, len(found), SLICE):
+                    yield found.slice(start, SLICE)
+        # What follows runs in the JVM, which needs the memory more.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         pieces, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>",
