@@ -84,8 +84,8 @@ def cut(n_ids: int, capacity: int) -> list[tuple[int, int]]:
     return [(start, end - start) for start, end in zip(starts, [*starts[1:], n_ids])]
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
-                     end_id: int) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
+                     texts_at_once: int = TEXTS) -> DataFrame:
     """One row per piece of each document with its token ids and their crc32; null text is empty.
 
     ``end_id`` closes each document.  ``piece_id`` tells all rows apart, but only
@@ -96,8 +96,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int,
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_tokenizer(tokenizer_file)
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(first, TEXTS)
+            for first in range(0, batch.num_rows, texts_at_once):
+                part = batch.slice(first, texts_at_once)
                 texts = [text or "" for text in part["text"].to_pylist()]
                 rows, encoded = [], tokenizer.encode(texts)
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
@@ -165,7 +165,7 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
-                   capacity: int = 2048, end_id: int = 0) -> DataFrame:
+                   capacity: int = 2048, end_id: int = 0, texts_at_once: int = TEXTS) -> DataFrame:
     """Places every document's tokens in sequences of at most ``capacity`` ids.
 
     Each row holds a piece's ``ids``, which fill sequence ``sequence_id`` from ``offset``,
@@ -173,7 +173,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
     the digest leaves the ids where they were written.
     Needs ``doc_id`` and ``text``; other columns are ignored.  A null or empty
     text is a document of its end id alone; repeated rows are documents of
-    their own.  Longer documents are cut, with the short piece first.
+    their own.  Longer documents are cut, with the short piece first.  Encoding
+    fewer ``texts_at_once`` takes less memory and more time.
     """
-    pieces = tokenized_pieces(docs, tokenizer_file, capacity, end_id)
+    pieces = tokenized_pieces(docs, tokenizer_file, capacity, end_id, texts_at_once)
     return pack(spark, saved(spark, pieces, "packing"), capacity)
