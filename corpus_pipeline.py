@@ -59,7 +59,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Places the remaining documents' tokens in training sequences."""
-    return pack_documents(spark, docs, tokenizer_file("byte_bpe_50k.json"))
+    # Executors still hold memory of the stages before.
+    return pack_documents(spark, docs, tokenizer_file("byte_bpe_50k.json"), texts_at_once=128)
 
 
 STAGES = [
