@@ -18,7 +18,7 @@ def table(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
 
 
-def test_language_stage_drops_texts_without_language_and_fills_gaps(spark):
+def test_language_stage_drops_texts_without_language(spark):
     draw = random.Random(1)
     rows = [(i, text(draw, (NORTH, SOUTH)[i % 2]), ("north", "south")[i % 2], "x") for i in range(60)]
     rows += [(100, text(draw, NORTH), None, "x"), (101, "12 34 !!", "north", "x"), (102, None, None, "x")]
@@ -26,7 +26,9 @@ def test_language_stage_drops_texts_without_language_and_fills_gaps(spark):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     found = {row["doc_id"]: row["lang"] for row in kept.collect()}
-    assert found == {i: ("north", "south")[i % 2] for i in range(60)} | {100: "north"}
+    assert found == {i: ("north", "south")[i % 2] for i in range(60)} | {100: None}
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1, "each text is judged once"
     unlabelled = table(spark, [(i, t, None, "x") for i, t, *_ in rows])
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == 61
 
