@@ -25,15 +25,14 @@ MIN_LANGUAGE_SHARE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are in no language the labelled ones teach, or in none clearly.
 
-    Null texts and texts without a letter go too.  A missing ``lang`` is filled
-    with the prediction.  Without any labelled document, all texts with letters stay.
+    Null texts and texts without a letter go too.  Without any labelled document,
+    all texts with letters stay.
     """
     model = fit_languages(docs.select("doc_id", "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("__found", language_of(model)("text")).where(
-        (F.col("__found.lang_pred") != UNKNOWN) & (F.col("__found.score") >= MIN_LANGUAGE_SHARE))
-    return found.withColumn("lang", F.coalesce("lang", "__found.lang_pred")).drop("__found")
+    found = language_of(model)("text")
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= MIN_LANGUAGE_SHARE))
 
 
 def keep_varied_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
