@@ -1,14 +1,17 @@
-"""Licence notices in documents, found where their mandatory phrases stand.
+"""Licence notices in documents, found through an index of their rare words.
 
 Document frequencies of all words of the known notices are counted over the
-corpus, so that rare words weigh more.  Each place of a notice's mandatory
-phrase is a candidate, whatever other notices the document holds; those that
-match enough of the notice's words are findings.
+corpus.  Every notice is indexed under its rarest words with their positions.  A
+document's rare words fetch the notices they stand in; each place then votes for
+where the notice would start.  Votes that agree, but for a few added or missing
+words, make a candidate, which must hold the notice's mandatory phrases and enough
+of its words in order.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +79,8 @@ NOTICES = (
      "redistribution and use in source and binary forms with or without modification are permitted"),
 )
 MIN_COVERAGE = 0.8
+# Share of a notice's weight, rarest words first, that is looked up in a document.
+LOOKED_UP = 0.5
 NOTICE_WORDS = tuple(word.encode() for word in
                      sorted({word for _, _, notice in NOTICES for word in notice.split()}))
 # A-Z to lower case, other letters and digits kept, every other ASCII character a space.
@@ -112,51 +117,96 @@ def notice_word_counts(docs: DataFrame) -> dict[bytes, int]:
     return {NOTICE_WORDS[row["word"]]: row["count"] for row in counts.collect()}
 
 
-def common_weight(notice: list[bytes], there: list[bytes], weights: dict[bytes, float]) -> float:
-    """Largest weight of notice words that stand in ``there`` in the same order.
+def common_weight(notice: list[bytes], words: list[bytes], start: int, spare: int,
+                  weights: dict[bytes, float]) -> float:
+    """Largest weight of notice words that stand in order from ``start`` on.
 
-    Added, missing and changed words cost only themselves.
+    Each may stand up to ``spare`` words later than in the notice, so added, missing
+    and changed words cost only themselves.
     """
-    best = [0.0] * (len(there) + 1)
-    for word in notice:
-        weight, diagonal = weights[word], 0.0
-        for i, other in enumerate(there, 1):
-            above = best[i]
-            best[i] = diagonal + weight if word == other else max(above, best[i - 1])
-            diagonal = above
-    return best[-1]
+    best = [0.0] * (spare + 2)
+    for place, word in enumerate(notice, start):
+        for shift in range(spare + 1):
+            here = place + shift
+            if 0 <= here < len(words) and words[here] == word:
+                best[shift] += weights[word]
+            best[shift] = max(best[shift], best[shift + 1], best[shift - 1] if shift else 0.0)
+        best[-1] = best[spare]
+    return best[spare]
 
 
 class _Notices:
     def __init__(self, frequency: dict[bytes, int]):
         self.rarity = {word: 1 / math.log2(2 + frequency.get(word, 0)) for word in NOTICE_WORDS}
         self.texts = [notice.encode().split() for _, _, notice in NOTICES]
+        self.totals = [sum(map(self.rarity.get, notice)) for notice in self.texts]
         self.phrases = [phrase.encode().split() for phrase in PHRASES]
         self.required = [[phrase.encode().split() for phrase in phrases]
                          for _, phrases, _ in NOTICES]
-        self.phrase_starts = [phrase_places(notice, phrases[0])[0]
-                              for notice, phrases in zip(self.texts, self.required)]
+        self.required_words = [set().union(*phrases) for phrases in self.required]
+        # Notices under the rarest word of their mandatory phrases.
+        self.led = defaultdict(list)
+        # Per notice, the positions of its rarest words.
+        self.postings: list[dict[bytes, list[int]]] = []
+        for number, notice in enumerate(self.texts):
+            self.led[min(self.required_words[number], key=self.rank)].append(number)
+            positions, weight = {}, 0.0
+            for word in sorted(set(notice), key=self.rank):
+                if weight >= LOOKED_UP * self.totals[number]:
+                    break
+                positions[word] = [i for i, other in enumerate(notice) if other == word]
+                weight += self.rarity[word] * len(positions[word])
+            self.postings.append(positions)
+
+    def rank(self, word: bytes) -> tuple[float, bytes]:
+        return -self.rarity[word], word
+
+    def starts(self, number: int, places: dict[bytes, list[int]], spare: int) -> list[int]:
+        """Where a notice may start: the words looked up leave enough coverage possible."""
+        votes: dict[int, float] = defaultdict(float)
+        looked_up = 0.0
+        for word, positions in self.postings[number].items():
+            looked_up += self.rarity[word] * len(positions)
+            for place in places.get(word, ()):
+                for position in positions:
+                    votes[place - position] += self.rarity[word]
+        least = looked_up - (1 - MIN_COVERAGE) * self.totals[number] - 1e-9
+        together: dict[int, float] = defaultdict(float)
+        for start, weight in votes.items():
+            for earlier in range(start - spare, start + 1):
+                together[earlier] += weight
+        return sorted(start for start, weight in together.items() if weight >= least)
+
+    def coverage(self, number: int, words: list[bytes], start: int, spare: int) -> float:
+        """Share of the notice's weight that stands at ``start``; 0 without a mandatory phrase."""
+        notice = self.texts[number]
+        if start >= 0 and words[start:start + len(notice)] == notice:
+            return 1.0
+        there = words[max(0, start):max(0, start + len(notice) + spare)]
+        if not all(phrase_places(there, phrase) for phrase in self.required[number]):
+            return 0.0
+        return min(1.0, common_weight(notice, words, start, spare, self.rarity) / self.totals[number])
 
     def findings(self, words: list[bytes], distinct: set[bytes]) -> dict[str, float]:
         """Best coverage per label of the notices found."""
+        fetched = [number for word in self.led.keys() & distinct for number in self.led[word]
+                   if self.required_words[number] <= distinct]
+        if not fetched:
+            return {}
+        places = defaultdict(list)
+        wanted = set().union(*(self.postings[number] for number in fetched))
+        for place, word in enumerate(words):
+            if word in wanted:
+                places[word].append(place)
         found: dict[str, float] = {}
-        for number, phrases in enumerate(self.required):
-            if not all(map(distinct.issuperset, phrases)):
-                continue
-            notice, label = self.texts[number], NOTICES[number][0]
-            total, spare = sum(self.rarity[word] for word in notice), len(notice) // 4
-            for place in phrase_places(words, phrases[0]):
+        for number in fetched:
+            label, spare = NOTICES[number][0], len(self.texts[number]) // 4
+            for start in self.starts(number, places, spare):
                 if found.get(label) == 1:
                     break
-                start = place - self.phrase_starts[number]
-                there = words[max(0, start):start + len(notice)]
-                if there != notice:
-                    there = words[max(0, start - spare):start + len(notice) + spare]
-                    if not all(phrase_places(there, phrase) for phrase in phrases[1:]):
-                        continue
-                matched = total if there == notice else common_weight(notice, there, self.rarity)
-                if matched >= MIN_COVERAGE * total:
-                    found[label] = max(found.get(label, 0.0), min(1.0, matched / total))
+                share = self.coverage(number, words, start, spare)
+                if share >= MIN_COVERAGE:
+                    found[label] = max(found.get(label, 0.0), share)
         return found
 
     def scan(self, text: str | None) -> tuple:
