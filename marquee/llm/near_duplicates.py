@@ -70,7 +70,6 @@ def matrix_tiles(docs: DataFrame, block_bits: int) -> DataFrame:
         order = np.argsort(entries)
         entries, owners = entries[order], owners[order]
         blocks = (entries >> np.uint64(63 - block_bits) >> np.uint64(1)).astype(np.int64)
-        short = (entries >> np.uint64(32 - block_bits)).astype("<u4")
         names = np.array(keys, "<i8")
         starts = np.append(0, np.flatnonzero(np.diff(blocks)) + 1)
         tiles = {"block": blocks[starts].tolist(), "keys": [], "owners": [], "ngrams": []}
@@ -78,7 +77,7 @@ def matrix_tiles(docs: DataFrame, block_bits: int) -> DataFrame:
             used, own = np.unique(owners[start:end], return_inverse=True)
             tiles["keys"].append(names[used].tobytes())
             tiles["owners"].append(own.astype("<u2").tobytes())
-            tiles["ngrams"].append(short[start:end].tobytes())
+            tiles["ngrams"].append(entries[start:end].astype("<u8").tobytes())
         return pa.RecordBatch.from_arrays(
             [pa.array(tiles[field.name], field.type) if field.name in tiles
              else pa.nulls(len(starts), field.type) for field in TILES], schema=TILES)
@@ -127,26 +126,27 @@ def shared_ngrams(tiles: pa.Table) -> pa.Table:
     if block < 0:
         columns = [pc.list_flatten(tiles[name]) for name in ("doc_ids", "sizes", "sets")]
         return pa.table([*columns, *(pa.nulls(len(columns[0]), kind) for kind in LISTS)], names=FOUND)
-    keys = [np.frombuffer(each, "<i8") for each in tiles["keys"].to_pylist()]
-    owners = [np.frombuffer(each, "<u2") for each in tiles["owners"].to_pylist()]
-    names, place = np.unique(np.concatenate(keys), return_inverse=True)
-    bases = np.cumsum([0, *map(len, keys)])
-    rows = np.concatenate([place[base:][own] for base, own in zip(bases, owners)])
-    ngrams = np.frombuffer(b"".join(tiles["ngrams"].to_pylist()), "<u4").astype(np.uint64)
-    entries = np.sort(ngrams << np.uint64(32) | rows.astype(np.uint64))
-    entries = entries[np.append(True, entries[1:] != entries[:-1])]
-    ngrams = entries >> np.uint64(32)
+    parts = [np.frombuffer(each, "<i8") for each in tiles["keys"].to_pylist()]
+    bases, keys = np.cumsum([0, *map(len, parts)]), np.concatenate(parts)
+    rows = np.concatenate([base + np.frombuffer(each, "<u2")
+                           for base, each in zip(bases, tiles["owners"].to_pylist())])
+    ngrams = np.frombuffer(b"".join(tiles["ngrams"].to_pylist()), "<u8")
+    # A set that several stretches of input hold counts once.
+    first = np.zeros(len(keys), bool)
+    first[np.unique(keys, return_index=True)[1]] = True
+    ngrams, rows = ngrams[first[rows]], rows[first[rows]]
+    order = np.argsort(ngrams, kind="stable")
+    ngrams, rows = ngrams[order], rows[order]
     starts = np.append(0, np.flatnonzero(ngrams[1:] != ngrams[:-1]) + 1)
     held = np.diff(starts, append=len(ngrams))
     several = np.repeat(held > 1, held)
     held = np.repeat(held[held > 1], held[held > 1])
-    ngrams = ngrams[several].astype(np.int64)
-    rows = (entries[several] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    ngrams, rows = ngrams[several], rows[several]
     order = np.argsort(rows, kind="stable")
-    present = np.bincount(rows, minlength=len(names))
+    present = np.bincount(rows, minlength=len(keys))
     offsets = np.append(0, np.cumsum(present[present > 0])).astype(np.int32)
-    ids = ngrams[order] + (block << 32)
-    own = names[present > 0]
+    ids = ngrams[order].view(np.int64)
+    own = keys[present > 0]
     return pa.table([
         pa.nulls(len(own), pa.int64()), pa.nulls(len(own), pa.int64()), pa.array(own),
         pa.ListArray.from_arrays(offsets, ids),
