@@ -3,23 +3,28 @@
 Vectors are dealt into shards; each shard holds a forest: per tree, all its
 vectors sorted by a long string of sign bits from a random rotation.  A query
 descends every tree to its longest matching prefix, then all trees ascend
-together, one bit at a time, until the ranges they cover hold enough
-candidates.  Candidates are compared exactly and the shards' best are merged.
+together, one bit at a time.  Candidates are compared exactly on the way, and the
+ascent ends once a vector as near as the worst of the best found would hardly have
+been missed: early among clustered vectors, late among vectors without any order.
+The shards' best are merged.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TREES, BITS = 64, 24
-#: Entries that the ranges of all trees hold together, as a share of the shard.
-#: Recall of the 5 nearest was measured above 0.95 on vectors without clusters.
-ENOUGH = 0.6
+#: Chance of missing a vector as near as the last one returned.
+MISSED = 0.05
+SHARD_ROWS = 20_000
+SLICE = 1024
 
 
 def rotations(size: int) -> np.ndarray:
@@ -31,39 +36,70 @@ def rotations(size: int) -> np.ndarray:
 
 
 def hash_strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """One BITS-long string per vector and tree, as integers."""
-    bits = (vectors @ planes.T > 0).reshape(len(vectors), TREES, BITS)
-    return bits @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
+    """One BITS-long string per tree and vector, as integers."""
+    strings, values = np.empty((TREES, len(vectors)), np.int32), 1 << np.arange(BITS)[::-1]
+    for first in range(0, len(vectors), SLICE):
+        bits = (vectors[first:first + SLICE] @ planes.T > 0).reshape(-1, TREES, BITS)
+        strings[:, first:first + SLICE] = (bits @ values).T
+    return strings
 
 
 class Forest:
-    def __init__(self, vectors: np.ndarray, planes: np.ndarray):
-        strings = hash_strings(vectors, planes)
-        self.size, self.planes = len(vectors), planes
-        self.order = np.argsort(strings, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(strings, self.order, axis=0)
-
-    def candidates(self, queries: np.ndarray, least: int):
-        """For each query, the rows its trees' ranges cover once they hold ``least`` entries."""
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
+        self.lengths = np.sqrt((vectors * vectors).sum(axis=1))
+        self.planes = rotations(vectors.shape[1])
+        strings = hash_strings(vectors, self.planes)
+        self.order = np.argsort(strings, axis=1, kind="stable").astype(np.int32)
+        self.sorted = np.take_along_axis(strings, self.order, axis=1)
+
+    def ranges(self, queries: np.ndarray) -> np.ndarray:
+        """Start and end of the entries that share a prefix, by query, its length and tree."""
         strings = hash_strings(queries, self.planes)
-        low = np.zeros((len(queries), TREES), np.int64)
-        high = np.full((len(queries), TREES), self.size)
-        climbing = np.arange(len(queries))
-        for depth in range(BITS, -1, -1):
-            free = BITS - depth
-            first = strings[climbing] >> free << free
-            for tree in range(TREES):
-                low[climbing, tree] = np.searchsorted(self.sorted[:, tree], first[:, tree])
-                high[climbing, tree] = np.searchsorted(self.sorted[:, tree],
-                                                       first[:, tree] + (1 << free))
-            climbing = climbing[(high - low)[climbing].sum(axis=1) < least]
-            if not len(climbing):
-                break
-        for starts, ends in zip(low.tolist(), high.tolist()):
-            covered = np.zeros(self.size, bool)
-            for tree, (start, end) in enumerate(zip(starts, ends)):
-                covered[self.order[start:end, tree]] = True
-            yield np.flatnonzero(covered)
+        found = np.empty((len(queries), BITS + 1, TREES, 2), np.int32)
+        for length in range(BITS + 1):
+            free = BITS - length
+            first = strings >> free << free
+            for tree, entries in enumerate(self.sorted):
+                found[:, length, tree, 0] = np.searchsorted(entries, first[tree])
+                found[:, length, tree, 1] = np.searchsorted(entries, first[tree] + (1 << free))
+        return found
+
+    def compared(self, query: int, vector: np.ndarray, ranges: np.ndarray, k: int):
+        """Rows compared with one query, and their cosines."""
+        left = self.ids != query
+        rows, scores = np.empty(0, np.int64), np.empty(0)
+        size = math.sqrt((vector * vector).sum())
+        entries = (ranges[:, :, 1] - ranges[:, :, 0]).sum(axis=1)
+        for length in range(int(np.count_nonzero(entries > TREES)) - 1, -1, -1):
+            covered = np.zeros(len(left), bool)
+            for order, (start, end) in zip(self.order, ranges[length].tolist()):
+                covered[order[start:end]] = True
+            new = np.flatnonzero(covered & left)
+            left[new] = False
+            rows = np.append(rows, new)
+            products = np.einsum("ij,j->i", self.vectors[new], vector)
+            scores = np.append(scores, products / (self.lengths[new] * size))
+            if len(rows) >= k:
+                last = min(1.0, max(-1.0, np.partition(scores, -k)[-k]))
+                same_bit = 1 - math.acos(last) / math.pi
+                if (1 - same_bit ** length) ** TREES <= MISSED:
+                    break
+        return rows, scores
+
+    def nearest(self, queries: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple]:
+        """(query id, row id, cosine) of the ``k`` nearest found for each query."""
+        for first in range(0, len(queries), SLICE):
+            some = vectors[first:first + SLICE]
+            for query, vector, ranges in zip(queries[first:first + SLICE].tolist(), some,
+                                             self.ranges(some)):
+                rows, scores = self.compared(query, vector, ranges, k)
+                if len(rows) > k:
+                    near = scores >= np.partition(scores, -k)[-k]
+                    rows, scores = rows[near], scores[near]
+                best = np.lexsort((self.ids[rows], -scores))[:k]
+                yield from zip([query] * len(best), self.ids[rows][best].tolist(),
+                               scores[best].tolist())
 
 
 def usable(vector: Column) -> Column:
@@ -85,7 +121,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     queries = rows.where(is_query)
     n_rows, n_queries = rows.count(), queries.count()
-    shard_rows = 4 * math.isqrt(n_rows) + 1
+    shard_rows = max(SHARD_ROWS, 4 * math.isqrt(n_rows))
     shards, blocks = -(-n_rows // shard_rows) or 1, -(-n_queries // (4 * shard_rows)) or 1
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     pool = (rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
@@ -101,22 +137,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         found: list[tuple] = []
         if queries.num_rows and pool.num_rows:
             size = pool["size"][0].as_py()
-            ids = pool["vec_id"].to_numpy()
-            data, asked = (np.asarray(pa.compute.list_flatten(t["embedding"])).reshape(-1, size)
+            data, asked = (np.asarray(pc.list_flatten(t["embedding"])).reshape(-1, size)
                            for t in (pool, queries))
-            lengths = np.sqrt((data * data).sum(axis=1))
-            forest = Forest(data, rotations(size))
-            least = max(2 * k * TREES, int(ENOUGH * len(data)))
-            for query, vector, rows in zip(queries["vec_id"].to_pylist(), asked,
-                                           forest.candidates(asked, least)):
-                rows = rows[ids[rows] != query]
-                length = math.sqrt((vector * vector).sum())
-                scores = (data[rows] * vector).sum(axis=1) / (lengths[rows] * length)
-                if len(rows) > k:
-                    near = scores >= np.partition(scores, -k)[-k]
-                    rows, scores = rows[near], scores[near]
-                best = np.lexsort((ids[rows], -scores))[:k]
-                found += zip([query] * len(best), ids[rows][best].tolist(), scores[best].tolist())
+            found += Forest(pool["vec_id"].to_numpy(), data).nearest(
+                queries["vec_id"].to_numpy(), asked, k)
         queries_, ids_, scores_ = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(queries_, pa.int64()),
                          "vec_id": pa.array(ids_, pa.int64()),

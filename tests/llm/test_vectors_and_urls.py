@@ -33,6 +33,27 @@ def test_nearest_vectors_reach_recall_and_break_ties(spark):
     assert [v for _, v, _ in sorted(found[300])] == [301, 302, 303, 304, 305]
 
 
+def test_share_compared_falls_among_clustered_vectors():
+    """Most vectors are never compared where near ones are near, and fewer in larger tables."""
+    draw = np.random.default_rng(3)
+    shares = []
+    for size in (2000, 16000):
+        centres = draw.normal(size=(size // 20, 32))
+        data = np.repeat(centres, 20, axis=0) + 0.3 * draw.normal(size=(size, 32))
+        forest, ids = neighbours.Forest(np.arange(size), data), np.arange(0, size, size // 50)
+        compared = right = 0
+        unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+        for query, ranges in zip(ids.tolist(), forest.ranges(data[ids])):
+            rows, scores = forest.compared(query, data[query], ranges, 5)
+            exact = unit @ unit[query]
+            exact[query] = -2
+            right += len(set(np.argsort(-exact)[:5]) & set(rows[np.argsort(-scores)[:5]]))
+            compared += len(rows)
+        assert right >= 0.9 * 5 * len(ids)
+        shares.append(compared / size / len(ids))
+    assert shares[1] < shares[0] < 0.2
+
+
 def test_urls_follow_the_longest_rule_then_patterns(spark):
     cases = {
         "http://A.Example.NET/en/1?x=/": ("a.example.net", "/en/1", "example.net/en/", "allow"),
