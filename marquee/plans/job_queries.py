@@ -147,6 +147,16 @@ def _after_all_inputs(src: Source):
     return (max(known) if known else dt.datetime(1970, 1, 1)) + dt.timedelta(hours=1)
 
 
+def restore_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every table after a backfill from landed responses and transport records."""
+    src = Source(spark, source_dir)
+    landed = src("landed_responses")
+    at = _latest_fetch(landed, "movie", "critic", "trailer_search", "video_stats")
+    return jobs.restore_warehouse(
+        Warehouse(spark, new_run_folder(spark, "warehouse")), landed, src("stream_records"),
+        src("sentiment_lexicon"), at, f"landed-{at:%Y%m%d%H%M%S}", _today())
+
+
 def refresh_buzz(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Source(spark, source_dir)
     at = _after_all_inputs(src)

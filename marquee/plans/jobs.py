@@ -13,14 +13,16 @@ from marquee.plans.warehouse import (
     Warehouse,
     freshness_inputs,
     health_counts,
+    publish_layers,
     rebuild_models,
 )
 from marquee.sources import landed as landed_src
 from marquee.sources import records as rec
-from marquee.sources import storage
 from marquee.streaming import landing, transport
 
 BUZZ_MODELS = ["stg_buzz", "mart_film_buzz", "mart_buzz_vs_critics"]
+RESTORED = ["raw_tmdb_movies", "raw_omdb_enrichment", "raw_youtube_trailer_stats",
+            "raw_buzz_events", "raw_buzz_sentiment", "raw_cdc_film_lifecycle"]
 LIFECYCLE_MODELS = ["stg_film_lifecycle", "mart_film_lifecycle_current",
                     "mart_lifecycle_changes"]
 
@@ -81,14 +83,11 @@ def append_sentiment(warehouse: Warehouse, lexicon: DataFrame, scored_at,
 
     ``rescore`` discards all stored scores and scores every text again.
     """
-    stored = warehouse.bronze("raw_buzz_sentiment")
-    scores = storage.replace_table(
-        sentiment.update_sentiment(warehouse.bronze("raw_buzz_events"), stored, lexicon,
-                                   scored_at, rescore),
-        f"{warehouse.root}/new-scores")
-    warehouse.replace_bronze("raw_buzz_sentiment",
-                             scores if rescore else stored.unionByName(scores))
-    return scores
+    scores = sentiment.update_sentiment(
+        warehouse.bronze("raw_buzz_events"), warehouse.bronze("raw_buzz_sentiment"), lexicon,
+        scored_at, rescore)
+    write = warehouse.replace_bronze if rescore else warehouse.append_bronze
+    return write("raw_buzz_sentiment", scores)
 
 
 def refresh_buzz(warehouse: Warehouse, landed: DataFrame, stream_records: DataFrame,
@@ -120,6 +119,10 @@ def _change_records(changes: DataFrame) -> DataFrame:
     return env.unionByName(tombstones).select("key", "value", "tmdb_id", "__order")
 
 
+def _film_of_change(key: Column) -> Column:
+    return F.get_json_object(key, "$.tmdb_id")
+
+
 def refresh_lifecycle(warehouse: Warehouse, landed: DataFrame, stream_records: DataFrame,
                       now, ingested_at, today, run_tag: str) -> DataFrame:
     """Syncs the latest snapshot, publishes and lands its changes, rebuilds lifecycle marts.
@@ -132,15 +135,46 @@ def refresh_lifecycle(warehouse: Warehouse, landed: DataFrame, stream_records: D
     after = lifecycle.sync_latest_run(state, landed, now)
     records = _change_records(lifecycle.snapshot_changes(state, after, now))
     topic_dir = warehouse.topic_dir(rec.CHANGE_TOPIC)
-
-    def film(key: Column) -> Column:
-        return F.get_json_object(key, "$.tmdb_id")
-
-    transport.seed_topic(stream_records, topic_dir, rec.CHANGE_TOPIC, film)
-    transport.publish(records, topic_dir, rec.CHANGE_TOPIC, order="__order", route=film, run=run_tag)
+    transport.seed_topic(stream_records, topic_dir, rec.CHANGE_TOPIC, _film_of_change)
+    transport.publish(records, topic_dir, rec.CHANGE_TOPIC, order="__order", route=_film_of_change,
+                      run=run_tag)
     warehouse.replace_state("film_lifecycle", after)
     landing.land_change_stream(spark, topic_dir, warehouse.landed_dir("raw_cdc_film_lifecycle"),
                                warehouse.checkpoint_dir("land_changes"), ingested_at,
                                rejects_dir=f"{warehouse.root}/rejects/changes")
     rebuild_models(warehouse, today, only=LIFECYCLE_MODELS, build_all=True)
     return warehouse.gold("mart_film_lifecycle_current")
+
+
+# ------------------------------------------------------------ backfill
+
+def restore_warehouse(warehouse: Warehouse, landed: DataFrame, stream_records: DataFrame,
+                      lexicon: DataFrame, loaded_at, batch_id: str, today) -> DataFrame:
+    """Rebuilds a lost warehouse from landed responses and transport records alone.
+
+    ``warehouse`` has no seed tables and a root that only this restore writes to.
+    Each step replaces its table or goes on from its checkpoint, so a restore that
+    stopped anywhere is simply started again.  Returns every table's layer, name
+    and number of rows.
+    """
+    spark = warehouse.spark
+    movies = warehouse.replace_bronze(
+        "raw_tmdb_movies", landed_src.decode_movies(landed, loaded_at, batch_id))
+    warehouse.replace_bronze("raw_omdb_enrichment", landed_src.decode_critics(landed, loaded_at))
+    warehouse.replace_bronze("raw_youtube_trailer_stats",
+                             landed_src.decode_trailers(landed, movies, loaded_at))
+
+    buzz_topic, change_topic = map(warehouse.topic_dir, (rec.BUZZ_TOPIC, rec.CHANGE_TOPIC))
+    transport.seed_topic(stream_records, buzz_topic, rec.BUZZ_TOPIC)
+    landing.land_buzz_stream(spark, buzz_topic, warehouse.landed_dir("raw_buzz_events"),
+                             warehouse.checkpoint_dir("land_buzz"), loaded_at,
+                             rejects_dir=f"{warehouse.root}/rejects/buzz_events")
+    transport.seed_topic(stream_records, change_topic, rec.CHANGE_TOPIC, _film_of_change)
+    landing.land_change_stream(spark, change_topic, warehouse.landed_dir("raw_cdc_film_lifecycle"),
+                               warehouse.checkpoint_dir("land_changes"), loaded_at,
+                               rejects_dir=f"{warehouse.root}/rejects/changes")
+    append_sentiment(warehouse, lexicon, loaded_at, rescore=True)
+
+    published = publish_layers(warehouse, today).select("layer", "name", "row_count")
+    bronze_rows = [("bronze", name, warehouse.bronze(name).count()) for name in RESTORED]
+    return spark.createDataFrame(bronze_rows, published.schema).unionByName(published)

@@ -4,6 +4,7 @@ Layout under ``root``:
 
 ``bronze/<table>/v=NNNNNN``   upserted Bronze tables, one complete snapshot each;
 ``bronze/<table>/landed``     rows appended by the stream landings, by ingest day;
+``bronze/<table>/added/...``  rows that jobs appended to a snapshot, one folder each time;
 ``silver/<model>/v=NNNNNN``   Silver models as last built, behind catalog views;
 ``gold/<table>/v=NNNNNN``     Gold tables, replaced by writing a new snapshot;
 ``state/<table>/v=NNNNNN``    operational tables (films in release, subscribers);
@@ -47,6 +48,11 @@ class Warehouse:
     def landed_dir(self, name: str) -> str:
         return f"{self.root}/bronze/{name}/landed"
 
+    def added_dir(self, name: str) -> str:
+        """Rows appended to the newest snapshot; the next snapshot starts without any."""
+        path = storage.latest_version_path(self.spark, self.bronze_dir(name))
+        return f"{self.bronze_dir(name)}/added/{path.rsplit('/', 1)[1] if path else 'seed'}"
+
     def gold_dir(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
@@ -66,12 +72,15 @@ class Warehouse:
         return read_table(self.spark, self.seed_dir or self.root, name, missing_ok=not required)
 
     def bronze(self, name: str, required: bool = False) -> DataFrame:
-        """Current Bronze table: its newest snapshot, else the seed, plus landed rows.
+        """Current Bronze table: its newest snapshot, else the seed, plus added and landed rows.
 
         A table that exists nowhere reads as empty, or fails when ``required``.
         """
         snap = storage.read_latest(self.spark, self.bronze_dir(name))
         base = conform(snap, TABLES[name]) if snap is not None else self._seed(name, required)
+        if added := storage.complete_folders(self.spark, self.added_dir(name)):
+            rows = self.spark.read.schema(TABLES[name]).parquet(*added)
+            base = base.unionByName(conform(rows, TABLES[name]))
         if name in APPEND_ONLY and storage.path_exists(self.spark, self.landed_dir(name)):
             landed = self.spark.read.schema(TABLES[name]).option(
                 "basePath", self.landed_dir(name)).parquet(self.landed_dir(name))
@@ -90,6 +99,11 @@ class Warehouse:
         return conform(storage.replace_table(conform(df, TABLES[name]), self.bronze_dir(name)),
                        TABLES[name])
 
+    def append_bronze(self, name: str, df: DataFrame) -> DataFrame:
+        """Adds rows to a Bronze table without writing its other rows again; returns them."""
+        path = storage.write_version(conform(df, TABLES[name]), self.added_dir(name))
+        return conform(self.spark.read.parquet(path), TABLES[name])
+
     def replace_state(self, name: str, df: DataFrame) -> DataFrame:
         return conform(storage.replace_table(conform(df, TABLES[name]), self.state_dir(name)),
                        TABLES[name])
@@ -114,10 +128,11 @@ class Warehouse:
     def register_bronze(self, name: str) -> None:
         """Registers a Bronze table over its newest snapshot (or its seed file).
 
-        A table with landed rows is first written out whole, so the catalog shows
-        every row that the warehouse reads.
+        A table with added or landed rows is first written out whole, so the catalog
+        shows every row that the warehouse reads.
         """
-        if name in APPEND_ONLY and storage.path_exists(self.spark, self.landed_dir(name)):
+        if storage.complete_folders(self.spark, self.added_dir(name)) or (
+                name in APPEND_ONLY and storage.path_exists(self.spark, self.landed_dir(name))):
             path = storage.write_version(self.bronze(name), f"{self.root}/catalog-copies/{name}")
             self._point_table(f"bronze.{name}", path)
             return

@@ -150,3 +150,51 @@ def test_rebuilding_one_model_reads_the_others_as_they_stand(spark, scratch):
 def test_health_of_missing_tables_is_failed(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"), seed_dir=scratch)
     assert set(health_counts(wh, TODAY).values()) == {None}
+
+
+def test_stopped_restore_ends_with_the_same_tables(spark, scratch, monkeypatch):
+    """A backfill that stops before scoring, is started again and then repeated."""
+    import pytest
+
+    src = Source(spark, data_dir("sf0.001"))
+    at = dt.datetime(2026, 2, 1)
+    wh = Warehouse(spark, os.path.join(scratch, "restored"))
+
+    def restore():
+        return {(r["layer"], r["name"]): r["row_count"] for r in jobs.restore_warehouse(
+            wh, src("landed_responses"), src("stream_records"), src("sentiment_lexicon"),
+            at, "b1", TODAY).collect()}
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        _stop_at(patch, jobs.landing, "land_change_stream", True)
+        restore()
+    rows = restore()
+    assert {layer for layer, _ in rows} == {"bronze", "silver", "gold"}
+    events = wh.bronze("raw_buzz_events")
+    assert rows["bronze", "raw_buzz_events"] == events.count() > 0
+    assert rows["bronze", "raw_buzz_sentiment"] == events.where(
+        "text is not null").select("event_id").distinct().count()
+    movies = src("landed_responses").where("endpoint = 'movie'")
+    assert 0 < rows["bronze", "raw_tmdb_movies"] <= movies.count()
+    assert restore() == rows
+
+
+def test_appended_rows_leave_the_stored_ones_alone(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    score = wh.bronze("raw_buzz_sentiment").schema
+
+    def scores(*events):
+        rows = [[event if field.name == "event_id" else None for field in score] for event in events]
+        return spark.createDataFrame(rows, score)
+
+    def stored():
+        return sorted(r["event_id"] for r in wh.bronze("raw_buzz_sentiment").collect())
+
+    wh.replace_bronze("raw_buzz_sentiment", scores("a", "b"))
+    before = set(wh.bronze("raw_buzz_sentiment").inputFiles())
+    assert [r["event_id"] for r in wh.append_bronze("raw_buzz_sentiment", scores("c")).collect()] == ["c"]
+    wh.append_bronze("raw_buzz_sentiment", scores("d"))
+    assert stored() == ["a", "b", "c", "d"]
+    assert before < set(wh.bronze("raw_buzz_sentiment").inputFiles())
+    wh.replace_bronze("raw_buzz_sentiment", scores("e"))
+    assert stored() == ["e"]
