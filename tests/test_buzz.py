@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from marquee.operators import buzz, silver
+from marquee.plans import buzz_queries
 from marquee.sources import records as rec
 from marquee.sources.schemas import STREAM_RECORDS
 from marquee.sources.tables import Source
@@ -80,6 +82,17 @@ def test_match_mentions_picks_one_title(spark):
     assert buzz.match_mentions(rows, watch.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("query", [
+    buzz_queries.match_mentions,
+])
+def test_word_runs_of_posts_are_not_held_in_memory(spark, query):
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        assert query(spark, data_dir("sf0.01")).count()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_watchlist_keeps_distinctive_titles(spark):
     movies = spark.createDataFrame(
         [(1, "Normal", 9.0), (2, "Zorblat Rising", 8.0), (3, "zorblat rising", 1.0),
