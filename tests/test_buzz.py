@@ -85,6 +85,7 @@ def test_match_mentions_picks_one_title(spark):
 @pytest.mark.parametrize("query", [
     buzz_queries.match_mentions,
     buzz_queries.feed_yield,
+    buzz_queries.publish_buzz_events,
 ])
 def test_word_runs_of_posts_are_not_held_in_memory(spark, query):
     spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
