@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from marquee.operators import buzz, silver
-from marquee.plans import buzz_queries
+from marquee.plans import buzz_queries, job_queries
 from marquee.sources import records as rec
 from marquee.sources.schemas import STREAM_RECORDS
 from marquee.sources.tables import Source
@@ -86,6 +86,7 @@ def test_match_mentions_picks_one_title(spark):
     buzz_queries.match_mentions,
     buzz_queries.feed_yield,
     buzz_queries.publish_buzz_events,
+    job_queries.social_buzz_stream,
 ])
 def test_word_runs_of_posts_are_not_held_in_memory(spark, query):
     spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
