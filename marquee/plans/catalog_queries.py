@@ -15,6 +15,9 @@ from marquee.operators import dashboard, gold
 from marquee.plans.models import Models
 from marquee.sources.tables import Source
 
+# Events per task that pairs the films of one audience with each other.
+EVENTS_PER_TASK = 25_000
+
 
 def models(spark: SparkSession, source_dir: str, today: dt.date | str | None = None) -> Models:
     return Models(Source(spark, source_dir), today=today)
@@ -88,7 +91,10 @@ def buzz_vs_critics(spark: SparkSession, source_dir: str) -> DataFrame:
 def shared_audience(spark: SparkSession, source_dir: str, min_scored: int = 30,
                     limit: int = 10) -> DataFrame:
     """People who discussed this film also discussed those."""
-    return gold.shared_audience(models(spark, source_dir).buzz_events, min_scored, limit)
+    src = Source(spark, source_dir)
+    tasks = max(spark.sparkContext.defaultParallelism,
+                -(-src("raw_buzz_events").count() // EVENTS_PER_TASK))
+    return gold.shared_audience(Models(src).buzz_events, min_scored, limit, tasks)
 
 
 def film_run_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 from conftest import data_dir
@@ -49,6 +50,15 @@ def test_shared_audience_over_whole_tables(spark):
     assert got == plain_audiences(events, 30, 10) and got
 
 
+def test_films_are_paired_in_more_tasks_the_more_events_there_are(spark, monkeypatch):
+    monkeypatch.setattr(catalog_queries, "EVENTS_PER_TASK", 100, raising=False)
+    folder = data_dir("sf0.01")
+    events = spark.read.parquet(f"{folder}/raw_buzz_events.parquet").count()
+    plan = catalog_queries.shared_audience(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"hashpartitioning\(film#\d+L?, place#\d+, films#\d+, (\d+)\)", plan)
+    assert tasks and {int(n) for n in tasks} == {-(-events // 100)}
+
+
 def plain_runs(changes):
     by_film = defaultdict(list)
     for change in changes:
