@@ -11,12 +11,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import dashboard, gold
+from marquee.operators import dashboard, gold, silver
 from marquee.plans.models import Models
 from marquee.sources.tables import Source
 
-# Events per task that pairs the films of one audience with each other.
-EVENTS_PER_TASK = 25_000
+# Events for each task of a shared audience. All pairs of films grow with the square of the
+# events, so the pairs in one task still grow with the events.
+EVENTS_PER_TASK = 10_000
 
 
 def models(spark: SparkSession, source_dir: str, today: dt.date | str | None = None) -> Models:
@@ -92,9 +93,11 @@ def shared_audience(spark: SparkSession, source_dir: str, min_scored: int = 30,
                     limit: int = 10) -> DataFrame:
     """People who discussed this film also discussed those."""
     src = Source(spark, source_dir)
-    tasks = max(spark.sparkContext.defaultParallelism,
-                -(-src("raw_buzz_events").count() // EVENTS_PER_TASK))
-    return gold.shared_audience(Models(src).buzz_events, min_scored, limit, tasks)
+    raw_events = src("raw_buzz_events")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-raw_events.count() // EVENTS_PER_TASK))
+    events = silver.stg_buzz(raw_events.repartition(tasks, "event_id"), src("raw_buzz_sentiment"),
+                             text_tiebreak=False)
+    return gold.shared_audience(events, min_scored, limit, tasks)
 
 
 def film_run_history(spark: SparkSession, source_dir: str) -> DataFrame:

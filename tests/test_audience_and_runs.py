@@ -55,10 +55,20 @@ def test_films_are_paired_in_more_tasks_the_more_events_there_are(spark, monkeyp
     folder = data_dir("sf0.01")
     events = spark.read.parquet(f"{folder}/raw_buzz_events.parquet").count()
     plan = catalog_queries.shared_audience(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    tasks = re.findall(r"hashpartitioning\(film#\d+L?, place#\d+, films#\d+, (\d+)\)", plan)
+    tasks = re.findall(r"hashpartitioning\(block#\d+, other_block#\d+, (\d+)\)", plan)
     assert tasks and {int(n) for n in tasks} == {-(-events // 100)}
 
 
+def test_events_are_dealt_to_more_tasks_and_pairs_of_films_only_once(spark, monkeypatch):
+    monkeypatch.setattr(catalog_queries, "EVENTS_PER_TASK", 100)
+    folder = data_dir("sf0.01")
+    events = spark.read.parquet(f"{folder}/raw_buzz_events.parquet").count()
+    plan = catalog_queries.shared_audience(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"hashpartitioning\(event_id#\d+, (\d+)\)", plan)
+    assert tasks and {int(n) for n in tasks} == {-(-events // 100)}
+    assert not re.search(r"hashpartitioning\(film#\d+L?, other#", plan)
+
+
 def plain_runs(changes):
     by_film = defaultdict(list)
     for change in changes:
